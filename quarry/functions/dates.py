@@ -23,7 +23,7 @@ def mdy_parts(text: Column) -> Column:
     yy = F.when(ok, F.regexp_extract(text, MDY_PATTERN, 3).cast("int"))
     year = F.when(yy <= PIVOT_YY, yy + 2000).otherwise(yy + 1900)
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    date = F.when(ok & month.between(1, 12), F.try_to_date(iso, F.lit("yyyy-MM-dd")))
+    date = F.when(ok & month.between(1, 12), F.try_to_date(iso, "yyyy-MM-dd"))
     return F.struct(ok.alias("well_formed"), month.alias("month"), day.alias("day"),
                     year.alias("year"), date.alias("date"))
 
