@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import global_rank
-from quarry.session import checkpoint_dir
+from quarry.session import checkpointed as _checkpoint
 
 MAX_ROUNDS = 100_000
 
@@ -32,11 +32,6 @@ def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
     return forward.unionByName(backward)
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def _nodes_among(edges_both: DataFrame, values: Sequence[str]) -> DataFrame:
     """The given node codes that appear in some edge."""
     return edges_both.where(F.col("node").isin(list(values))).select("node").distinct()

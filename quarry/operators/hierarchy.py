@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import MAX_ROUNDS, _checkpoint
+from quarry.operators.graph import MAX_ROUNDS
 from quarry.operators.ranking import rank_within_groups
+from quarry.session import checkpointed as _checkpoint
 
 _STEP = 1 << 61
 

@@ -7,7 +7,8 @@ index in its upper bits), and a table with one row per partition - bounded by
 the partition count, so safe to broadcast - gives each partition the number of
 rows before it.  The sort key must order rows totally, or tied rows must be
 interchangeable in the output, because the relative order of exact ties is not
-fixed.
+fixed.  The numbered rows are checkpointed, so the partition sizes and the
+ranks come from the same materialised partitions.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpointed
+
 _ID = "_q_rank_id"
 _PART = "_q_rank_part"
 _OFFSET = "_q_rank_offset"
@@ -25,9 +28,12 @@ _COUNT = "_q_rank_count"
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: the 1-based position of each row in ``order``, gap-free."""
-    ordered = (df.orderBy(*order)
-               .withColumn(_ID, F.monotonically_increasing_id())
-               .withColumn(_PART, F.shiftright(F.col(_ID), 33)))
+    # The numbered rows are read twice (partition sizes, then the ranks) and
+    # must be the same rows in the same partitions both times, so they are
+    # checkpointed once; recomputing the range partitioning could move rows.
+    ordered = checkpointed(df.orderBy(*order)
+                           .withColumn(_ID, F.monotonically_increasing_id())
+                           .withColumn(_PART, F.shiftright(F.col(_ID), 33)))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
                .select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET)))

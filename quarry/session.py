@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -65,3 +65,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     log.warning("spark.checkpoint.dir is unset; using %s for this local session", folder)
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it back (lineage cut).
+
+    Used where a result is read more than once and must be identical each time,
+    and to keep the lineage of iterative jobs short.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -62,14 +62,14 @@ def _norm(v, digits: int):
         return round(v, digits) + 0.0
     if isinstance(v, decimal.Decimal):
         return round(float(v), 2) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+    if hasattr(v, "asDict"):
+        v = v.asDict(recursive=False)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x, digits)) for k, x in v.items()))
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, (dt.date, dt.datetime)):
         return v.isoformat()
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     return v
 
 
