@@ -62,8 +62,9 @@ def bfs_levels(edges: DataFrame, source: str, src: str = "src", dst: str = "dst"
         best = cand.groupBy("node").agg(F.min(F.struct("parent_rank", "edge_order")).alias("_q_key"))
         ranked = global_rank(best, [F.col("_q_key.parent_rank"), F.col("_q_key.edge_order"), F.col("node")],
                              "_q_r")
-        nxt = _checkpoint(ranked.select("node", F.lit(depth + 1).alias("depth"),
-                                        (F.col("_q_r") + F.lit(placed)).alias("visit_rank")))
+        # The ranked level already reads from a checkpoint, so its lineage is short.
+        nxt = ranked.select("node", F.lit(depth + 1).alias("depth"),
+                            (F.col("_q_r") + F.lit(placed)).alias("visit_rank"))
         n_new = nxt.count()
         if n_new == 0:
             break

@@ -1,7 +1,8 @@
 """Parent/child hierarchies ``(node, parent, side)`` and their traversal orders.
 
-A node whose parent is not itself a node is a root.  Paths are built top-down
-by a frontier loop (one join per depth, each level checkpointed).  A path is an
+A node whose parent is not itself a node is a root.  Paths from the root are
+built by pointer jumping (about log2(depth) rounds of self-joins, each round
+checkpointed).  A path is an
 array of longs, one element per step, ``side_code * 2**61 + node``: left steps
 (side ``L``) carry code 0 and every other side code 2, so comparing arrays
 element-wise orders left before right and then by node.  For in-order ranks a
@@ -35,32 +36,48 @@ def children_sets(nodes: DataFrame) -> DataFrame:
 
 
 def paths(nodes: DataFrame) -> DataFrame:
-    """``(node, root, depth, path)`` for every node that descends from a root."""
+    """``(node, root, depth, path)`` for every node that descends from a root.
+
+    Pointer jumping: every node holds a pointer to an ancestor and the path
+    segment below it.  Each round replaces the pointer by the ancestor's own
+    pointer and prepends the ancestor's segment, doubling the covered distance,
+    so a hierarchy of depth D needs about log2(D) rounds.  Nodes on a cycle
+    never reach a root; they are dropped once a round makes no progress.
+    """
     base = nodes.select("node", "parent", "side").dropDuplicates(["node"])
-    ids = base.select(F.col("node").alias("parent"))
-    roots = base.join(ids, "parent", "left_anti")
-    level = _checkpoint(roots.select("node", F.col("node").alias("root"), F.lit(0).alias("depth"),
-                                     F.array().cast("array<bigint>").alias("path")))
-    levels = [level]
-    children = base.where(F.col("parent").isNotNull())
-    for depth in range(1, MAX_ROUNDS):
-        step = (F.when(F.col("side") == "L", F.lit(0)).otherwise(F.lit(2)).cast("long") * F.lit(_STEP)
-                + F.col("node"))
-        nxt = (children.join(level.select(F.col("node").alias("parent"), "root", F.col("path").alias("_q_p")),
-                             "parent")
-               .select("node", "root", F.lit(depth).alias("depth"),
-                       F.concat("_q_p", F.array(step)).alias("path")))
-        nxt = _checkpoint(nxt)
-        if nxt.limit(1).count() == 0:
+    ids = base.select(F.col("node").alias("parent"), F.lit(True).alias("_q_known"))
+    step = (F.when(F.col("side") == "L", F.lit(0)).otherwise(F.lit(2)).cast("long") * F.lit(_STEP)
+            + F.col("node"))
+    empty = F.array().cast("array<bigint>")
+    start = base.join(ids, "parent", "left")
+    is_root = F.col("_q_known").isNull()
+    state = _checkpoint(start.select(
+        "node",
+        F.when(is_root, None).otherwise(F.col("parent")).alias("anc"),
+        F.when(is_root, F.col("node")).alias("root"),
+        F.when(is_root, empty).otherwise(F.array(step)).alias("seg")))
+    pending = state.where(F.col("root").isNull()).count()
+    for _ in range(MAX_ROUNDS):
+        if pending == 0:
+            break
+        up = state.select(F.col("node").alias("anc"), F.col("anc").alias("_q_anc"),
+                          F.col("root").alias("_q_root"), F.col("seg").alias("_q_seg"))
+        done = state.where(F.col("root").isNotNull())
+        moving = (state.where(F.col("root").isNull()).join(up, "anc", "left")
+                  .select("node", F.col("_q_anc").alias("anc"), F.col("_q_root").alias("root"),
+                          F.concat(F.coalesce("_q_seg", empty), "seg").alias("seg"),
+                          F.col("_q_seg").isNull().alias("_q_lost")))
+        # A pointer to a node that is gone (a dropped cycle) can never finish.
+        moving = moving.where(~F.col("_q_lost")).drop("_q_lost")
+        state = _checkpoint(done.unionByName(moving))
+        left = state.where(F.col("root").isNull()).count()
+        if left == pending:
+            state = _checkpoint(state.where(F.col("root").isNotNull()))
             break
-        level = nxt
-        levels.append(nxt)
+        pending = left
     else:
         raise RuntimeError("hierarchy is deeper than the round limit")
-    out = levels[0]
-    for part in levels[1:]:
-        out = out.unionByName(part)
-    return out
+    return state.select("node", "root", F.size("seg").alias("depth"), F.col("seg").alias("path"))
 
 
 def level_order(nodes: DataFrame) -> DataFrame:

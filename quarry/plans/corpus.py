@@ -153,8 +153,14 @@ FROM f LEFT JOIN t ON f.file_name = t.file_name GROUP BY f.file_name
 """
 
 
+def ascii_letters(text) -> F.Column:
+    """The ASCII letters a-z of ``text`` after Unicode lower-casing, in order."""
+    return F.regexp_replace(F.lower(text), "[^a-z]", "")
+
+
 def _letter_sums(lines: DataFrame) -> DataFrame:
-    low = F.lower(F.col("value"))
+    # Counting on the letters-only string keeps each of the 26 scans short.
+    low = ascii_letters(F.col("value"))
     return distinct_lines(lines).groupBy("file_name").agg(
         *[F.sum(count_char(low, ch)).cast("long").alias(ch) for ch in LETTERS])
 
@@ -200,7 +206,9 @@ def shift_decode(lines: DataFrame) -> DataFrame:
     against an alphabet rotated by that shift.
     """
     base = distinct_lines(lines)
-    low = F.lower(F.col("value"))
+    # Letters keep their relative order in the letters-only string, so the
+    # first position found there orders first occurrences within a line.
+    low = ascii_letters(F.col("value"))
     aggs = []
     for i, ch in enumerate(LETTERS):
         pos = F.instr(low, ch)

@@ -84,8 +84,8 @@ def densest_window(df: DataFrame, width: int = 10) -> DataFrame:
     The windows come from one look-ahead scan; each is scored by its G count
     and the first maximum wins.
     """
-    wins = kmers(bases(F.col("seq")), width)
-    scores = F.transform(wins, lambda w: base_count(w, "[Gg]"))
+    wins = kmers(F.upper(bases(F.col("seq"))), width)
+    scores = F.transform(wins, lambda w: F.lit(width) - F.length(F.replace(w, F.lit("G"), F.lit(""))))
     best = F.array_max("_q_s")
     return (df.withColumn("_q_s", scores)
             .select("read_id",

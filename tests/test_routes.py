@@ -108,3 +108,15 @@ def test_two_trees_rank_separately(spark):
     df = tree_df(spark, [(1, 0, "L"), (2, 0, "R"), (3, 1, "L"), (4, 1, "R"), (5, 2, "L")])
     got = {r["node"]: (r["root"], r["depth"], r["level_rank"]) for r in hierarchy.level_order(df).collect()}
     assert got == {1: (1, 0, 1), 3: (1, 1, 2), 4: (1, 1, 3), 2: (2, 0, 1), 5: (2, 1, 2)}
+
+
+def test_hierarchy_cycles_terminate(spark):
+    df = tree_df(spark, [(1, None, None), (2, 1, "L"), (3, 4, "L"), (4, 3, "R"), (5, 4, "L")])
+    got = {r["node"]: (r["root"], r["depth"]) for r in hierarchy.level_order(df).collect()}
+    assert got == {1: (1, 0), 2: (1, 1)}
+
+
+def test_deep_chain_depths(spark):
+    rows = [(0, None, None)] + [(i, i - 1, "L" if i % 2 else "R") for i in range(1, 40)]
+    got = {r["node"]: r["depth"] for r in hierarchy.level_order(tree_df(spark, rows)).collect()}
+    assert got == {i: i for i in range(40)}
