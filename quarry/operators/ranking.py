@@ -24,6 +24,9 @@ _ID = "_q_rank_id"
 _PART = "_q_rank_part"
 _OFFSET = "_q_rank_offset"
 _COUNT = "_q_rank_count"
+# Group tables up to this many rows are broadcast back to the rows; larger
+# ones use a shuffle join, where adaptive execution splits a hot group.
+MAX_GROUPS_BROADCAST = 2_000_000
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
@@ -50,7 +53,8 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Col
     Works for groups of any size: one hot group is spread over many range
     partitions instead of landing in one window task.  A group's rank is its
     global position minus the global position of its first row; the per-group
-    minimum is a partial (map-side) aggregate.
+    minimum is a partial (map-side) aggregate, joined back by broadcast when
+    the number of groups is proven small.
     """
     tmp = "_q_group_pos"
     first = "_q_group_first"
@@ -58,6 +62,9 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Col
     firsts = ranked.groupBy(*groups).agg(F.min(tmp).alias(first))
     keys = [f"_q_k{i}" for i in range(len(groups))]
     firsts = firsts.select(*[F.col(g).alias(k) for g, k in zip(groups, keys)], first)
+    firsts = checkpointed(firsts)
+    if firsts.count() <= MAX_GROUPS_BROADCAST:
+        firsts = F.broadcast(firsts)
     cond = [ranked[g].eqNullSafe(firsts[k]) for g, k in zip(groups, keys)]
     joined = ranked.join(firsts, cond, "inner")
     return (joined.withColumn(rank_col, (F.col(tmp) - F.col(first) + 1).cast("long"))

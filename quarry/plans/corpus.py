@@ -25,6 +25,7 @@ from quarry.functions.text import (
     strip_low_controls,
     tokens,
 )
+from quarry.operators.joins import join_summary
 from quarry.operators.ranking import rank_within_groups, top_k_per_group
 from quarry.sources.tables import read_table
 
@@ -225,7 +226,7 @@ def shift_decode(lines: DataFrame) -> DataFrame:
     start = F.lit(27) - F.col("shift")
     to = F.concat(F.substring(F.lit(doubled_lower), start, 26), F.substring(F.lit(doubled_upper), start, 26))
     decoded = F.expr(f"translate(value, '{LETTERS}{LETTERS.upper()}', _q_to)")
-    out = (base.join(shifts, "file_name", "left")
+    out = (join_summary(base, shifts, "file_name", "left")
            .withColumn("_q_to", to)
            .select("file_name", "line_no", "shift",
                    F.when(F.col("shift").isNotNull(), decoded).alias("decoded")))

@@ -13,6 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import join_summary
 from quarry.sources.tables import read_table
 
 # Coefficients of the nine-term heat-index regression (temperature in F,
@@ -102,7 +103,7 @@ def tmax_histogram(df: DataFrame, n_bins: int = 10) -> DataFrame:
                       F.when(F.col("_q_min") == F.col("_q_max"), F.col("_q_min") - 0.5).otherwise(F.col("_q_min")).alias("lo"),
                       F.when(F.col("_q_min") == F.col("_q_max"), F.col("_q_max") + 0.5).otherwise(F.col("_q_max")).alias("hi"))
               .withColumn("w", (F.col("hi") - F.col("lo")) / F.lit(n_bins)))
-    binned = (vals.join(bounds, "station")
+    binned = (join_summary(vals, bounds, "station")
               .select("station", F.least(F.lit(n_bins), F.floor((F.col("tmax") - F.col("lo")) / F.col("w")) + 1)
                       .cast("int").alias("bin")))
     counts = binned.groupBy("station", "bin").agg(F.count(F.lit(1)).alias("count"))
