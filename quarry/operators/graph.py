@@ -21,6 +21,14 @@ from quarry.operators.ranking import global_rank
 from quarry.session import checkpointed as _checkpoint
 
 MAX_ROUNDS = 100_000
+# A frontier up to this many rows (its size is counted every round anyway) is
+# broadcast to the edge scan, so the edge table is not shuffled each round.
+MAX_FRONTIER_BROADCAST = 5_000_000
+
+
+def _small(df: DataFrame, rows: int) -> DataFrame:
+    """``df`` with a broadcast hint when its known row count is within the bound."""
+    return F.broadcast(df) if rows <= MAX_FRONTIER_BROADCAST else df
 
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -43,39 +51,44 @@ def bfs_levels(edges: DataFrame, source: str, src: str = "src", dst: str = "dst"
 
     Within a level, nodes follow the visit rank of their earliest-ranked
     parent, then the smallest ``order`` among edges to that parent, then code.
+    That order is the order of each node's path from the source - the list of
+    (edge order, node) steps through its earliest parents - so the loop only
+    carries paths (a new node keeps the smallest parent path plus its own
+    step) and the ranks come from one distributed sort at the end.
     """
     both = undirected_edges(edges, src, dst, order)
+    step_type = "array<struct<edge_order:bigint,node:string>>"
     start = _nodes_among(both, [source])
-    level = _checkpoint(start.select("node", F.lit(0).alias("depth"), F.lit(1).cast("long").alias("visit_rank")))
-    placed = level.count()
+    level = _checkpoint(start.select("node", F.lit(0).alias("depth"), F.array().cast(step_type).alias("path")))
     levels = [level]
     previous = None
     depth = 0
-    while placed:
+    size = level.count()
+    previous_size = 0
+    while size:
         if depth >= MAX_ROUNDS:
             raise RuntimeError("breadth-first search did not finish within the round limit")
-        cand = (level.select(F.col("node").alias("parent"), F.col("visit_rank").alias("parent_rank"))
-                .join(both, F.col("parent") == both["node"])
-                .select(F.col("nbr").alias("node"), "parent_rank", "edge_order"))
+        frontier = _small(level.select(F.col("node").alias("parent"), F.col("path").alias("parent_path")), size)
+        cand = (both.join(frontier, both["node"] == F.col("parent"))
+                .select(F.col("nbr").alias("node"), "parent_path", F.col("edge_order").cast("long").alias("edge_order")))
         seen = level.select("node") if previous is None else level.select("node").unionByName(previous.select("node"))
-        cand = cand.join(seen, "node", "left_anti")
-        best = cand.groupBy("node").agg(F.min(F.struct("parent_rank", "edge_order")).alias("_q_key"))
-        ranked = global_rank(best, [F.col("_q_key.parent_rank"), F.col("_q_key.edge_order"), F.col("node")],
-                             "_q_r")
-        # The ranked level already reads from a checkpoint, so its lineage is short.
-        nxt = ranked.select("node", F.lit(depth + 1).alias("depth"),
-                            (F.col("_q_r") + F.lit(placed)).alias("visit_rank"))
-        n_new = nxt.count()
-        if n_new == 0:
+        cand = cand.join(_small(seen, size + previous_size), "node", "left_anti")
+        best = cand.groupBy("node").agg(F.min(F.struct("parent_path", "edge_order")).alias("_q_key"))
+        step = F.struct(F.col("_q_key.edge_order").alias("edge_order"), F.col("node").alias("node"))
+        nxt = _checkpoint(best.select("node", F.lit(depth + 1).alias("depth"),
+                                      F.concat(F.col("_q_key.parent_path"), F.array(step)).alias("path")))
+        new_size = nxt.count()
+        if new_size == 0:
             break
-        placed += n_new
         previous, level = level, nxt
+        previous_size, size = size, new_size
         levels.append(nxt)
         depth += 1
     out = levels[0]
     for part in levels[1:]:
         out = out.unionByName(part)
-    return out
+    ranked = global_rank(out, [F.col("depth"), F.col("path")], "visit_rank")
+    return ranked.select("node", "depth", "visit_rank")
 
 
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
@@ -84,8 +97,10 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     Min-label propagation: every round each node takes the smallest label among
     itself and its neighbours; it stops when no label changes.
     """
-    both = undirected_edges(edges, src, dst).select("node", "nbr")
-    labels = _checkpoint(both.select("node").distinct().withColumn("component", F.col("node")))
+    # Edges and labels are hash-partitioned by node once and checkpointed with
+    # that partitioning, so each round shuffles only the offered labels.
+    both = _checkpoint(undirected_edges(edges, src, dst).select("node", "nbr").repartition("node"))
+    labels = _checkpoint(both.select("node").distinct().withColumn("component", F.col("node")).repartition("node"))
     for _ in range(MAX_ROUNDS):
         offered = (labels.join(both, "node")
                    .select(F.col("nbr").alias("node"), F.col("component").alias("offer")))
@@ -93,7 +108,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         updated = (labels.join(best, "node", "left")
                    .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
                            (F.col("offer") < F.col("component")).alias("_q_changed")))
-        updated = _checkpoint(updated)
+        updated = _checkpoint(updated.repartition("node"))
         changed = updated.where(F.col("_q_changed")).limit(1).count()
         labels = updated.drop("_q_changed")
         if not changed:
@@ -121,13 +136,19 @@ def within_hops(edges: DataFrame, seeds: Sequence[str], hops: int = 2,
     level = _checkpoint(_nodes_among(both, seeds).withColumn("distance", F.lit(0)))
     levels = [level]
     previous = None
+    size, previous_size = level.count(), 0
     for d in range(1, hops + 1):
-        cand = level.select("node").join(both, "node").select(F.col("nbr").alias("node")).distinct()
+        if size == 0:
+            break
+        cand = both.join(_small(level.select("node"), size), "node").select(F.col("nbr").alias("node")).distinct()
         seen = level.select("node") if previous is None else level.select("node").unionByName(previous.select("node"))
-        nxt = _checkpoint(cand.join(seen, "node", "left_anti").withColumn("distance", F.lit(d)))
-        if nxt.limit(1).count() == 0:
+        nxt = _checkpoint(cand.join(_small(seen, size + previous_size), "node", "left_anti")
+                          .withColumn("distance", F.lit(d)))
+        new_size = nxt.count()
+        if new_size == 0:
             break
         previous, level = level, nxt
+        previous_size, size = size, new_size
         levels.append(nxt)
     out = levels[0]
     for part in levels[1:]:
