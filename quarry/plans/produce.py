@@ -17,6 +17,7 @@ from quarry.functions.dates import mdy_parts, parse_mdy
 from quarry.functions.money import money_label
 from quarry.functions.text import strip_whitespace
 from quarry.operators.ranking import top_k
+from quarry.operators.tables import pivot_sum
 from quarry.sources.tables import read_table
 
 YEARS = (2015, 2016, 2017)
@@ -135,6 +136,28 @@ FROM s ORDER BY total DESC, region LIMIT 5
 """
 
 
+def region_type_pivot(df: DataFrame, types: Sequence[str] = TYPES) -> DataFrame:
+    """Region by produce type table of units sold over the clean rows, with a row total.
+
+    Missing cells are 0; other type spellings are not columns of the table.
+    """
+    return pivot_sum(clean_sales(df), "region", "type", "units_sold", values=list(types), total=True)
+
+
+def produce_region_type_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """Units sold per region and produce type, with each region's total."""
+    return region_type_pivot(sales(spark, root))
+
+
+PRODUCE_REGION_TYPE_PIVOT_SQL = "WITH " + _CLEAN_SQL + r"""
+SELECT region, coalesce(sum(units_sold) FILTER (WHERE type = 'conventional'), 0) AS conventional,
+       coalesce(sum(units_sold) FILTER (WHERE type = 'organic'), 0) AS organic,
+       coalesce(sum(units_sold) FILTER (WHERE type = 'conventional'), 0)
+         + coalesce(sum(units_sold) FILTER (WHERE type = 'organic'), 0) AS total
+FROM clean GROUP BY region
+"""
+
+
 def date_validation(df: DataFrame) -> DataFrame:
     """Every distinct sale date text with its row count and what is wrong with it."""
     counted = df.groupBy("sale_date").agg(F.count(F.lit(1)).alias("rows"))

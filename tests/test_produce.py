@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 import pytest
 
@@ -52,3 +51,14 @@ def test_fx_by_position(spark):
                                 row(4, "2001-01-05", "1,5"), row(5, "bad", "1.0")], cols)
     got = [(r["month"], r["year"], r["mean_rate"], r["n_days"]) for r in pr.seasonal_grid(df).collect()]
     assert got == [(1, 2001, 2.0, 2)]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_region_type_pivot_matches_sql(spark, scale):
+    assert_matches_sql(pr.produce_region_type_pivot(spark, data_dir(scale)), pr.PRODUCE_REGION_TYPE_PIVOT_SQL, scale)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_event_purchase_share_matches_sql(spark, scale):
+    from quarry.plans import events
+    assert_matches_sql(events.event_purchase_share(spark, data_dir(scale)), events.EVENT_PURCHASE_SHARE_SQL, scale)
