@@ -138,7 +138,8 @@ def packed_totals(df: DataFrame, id_cols: Sequence[str], cell_cols: Sequence[str
     """Keep the id columns and add up every plain digit token packed into the other cells."""
     parts = [F.coalesce(F.split(F.col(c), sep), F.array().cast("array<string>")) for c in cell_cols]
     tokens = F.filter(F.flatten(F.array(*parts)), lambda t: t.rlike("^[0-9]+$"))
-    total = F.aggregate(tokens, F.lit(0).cast("long"), lambda acc, t: acc + t.cast("long"))
+    # A token too long for a 64-bit integer makes the total NULL rather than failing.
+    total = F.aggregate(tokens, F.lit(0).cast("long"), lambda acc, t: F.try_add(acc, t.try_cast("long")))
     return df.select(*id_cols, total.alias("total_genomes"))
 
 

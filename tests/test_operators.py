@@ -99,3 +99,11 @@ def test_top_k_per_group_keeps_k(spark):
     top = top_k_per_group(df, ["l_returnflag"], [F.col("l_extendedprice").desc(), F.col("l_orderkey"),
                                                   F.col("l_linenumber")], 3)
     assert top.groupBy("l_returnflag").count().where("count != 3").count() == 0
+
+
+def test_packed_totals_edge_tokens(spark):
+    from quarry.plans import records
+    df = spark.createDataFrame([(1, "1;2", "3; 4", "-5;x;1.5", None), (2, "99999999999999999999999", "1", None, None)],
+                               "id int, a string, b string, c string, d string")
+    got = {r["id"]: r["total_genomes"] for r in records.packed_totals(df, ["id"], ["a", "b", "c", "d"]).collect()}
+    assert got == {1: 6, 2: None}
