@@ -155,12 +155,12 @@ def even_odd_popularity_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_parity_report(report: DataFrame, path: str) -> None:
-    """One sorted CSV section per parity and a verdict line ``winner,score``."""
+    """One sorted CSV section per parity and a final line naming the winner: ``winner,score``."""
     sectioned_report_sink(report.drop("winner"), f"{path}/sections", "parity", ["rank"])
-    verdict = (report.where(F.col("parity") == F.col("winner"))
+    winner = (report.where(F.col("parity") == F.col("winner"))
                .select(F.concat(F.col("winner"), F.lit(","), F.format_number("side_score", 2)).alias("value"))
                .limit(1))
-    verdict.write.mode("overwrite").text(f"{path}/verdict")
+    winner.write.mode("overwrite").text(f"{path}/winner")
 
 
 EVEN_ODD_POPULARITY_SQL = r"""

@@ -60,7 +60,7 @@ def test_report_sinks_round_trip(spark):
     assert back.exceptAll(report).count() == 0 and report.exceptAll(back).count() == 0
     parity = tr.even_odd_popularity_report(spark, data_dir("sf0.01"))
     tr.write_parity_report(parity, os.path.join(out, "parity"))
-    verdict = spark.read.text(os.path.join(out, "parity", "verdict")).first()[0]
-    assert verdict.split(",")[0] == parity.first()["winner"]
+    winner = spark.read.text(os.path.join(out, "parity", "winner")).first()[0]
+    assert winner.split(",")[0] == parity.first()["winner"]
     sections = spark.read.option("header", True).csv(os.path.join(out, "parity", "sections"))
     assert sections.count() == parity.count()

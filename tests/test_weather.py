@@ -61,6 +61,6 @@ def test_histogram_constant_station(spark):
     assert hist[0]["lower"] == 49.5 and hist[-1]["upper"] == pytest.approx(50.5) and hist[5]["count"] == 2
 
 
-def test_heat_index_reference_point(spark):
+def test_heat_index_known_value(spark):
     df = spark.createDataFrame([("S", dt.date(2024, 7, 1), 90.0, 70.0)], "station string, obs_date date, tmax double, rh double")
     assert wx.heat_indices(df).first()["heat_index"] == pytest.approx(105.92, abs=0.01)
