@@ -33,7 +33,11 @@ LETTERS = string.ascii_lowercase
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One row per (file_name, line_no); later copies of a line are dropped."""
+    """One row per (file_name, line_no); later copies of a line are dropped.
+
+    Keyed on the line's identity only: comparing the short key is cheaper than
+    hashing whole lines, which can be tens of thousands of characters long.
+    """
     return lines.dropDuplicates(["file_name", "line_no"])
 
 
@@ -211,10 +215,13 @@ def shift_decode(lines: DataFrame) -> DataFrame:
     # first position found there orders first occurrences within a line.
     low = ascii_letters(F.col("value"))
     aggs = []
+    # (line_no, position) packed into one long keeps the minimum a hash
+    # aggregate; positions are below 2**31 and line numbers below 2**32.
     for i, ch in enumerate(LETTERS):
         pos = F.instr(low, ch)
+        first = F.shiftleft(F.col("line_no"), 31) + pos.cast("long")
         aggs.append(F.sum(count_char(low, ch)).alias(f"n_{ch}"))
-        aggs.append(F.min(F.when(pos > 0, F.struct(F.col("line_no"), pos))).alias(f"f_{ch}"))
+        aggs.append(F.min(F.when(pos > 0, first)).alias(f"f_{ch}"))
     stats = base.groupBy("file_name").agg(*aggs)
     cand = F.array(*[
         F.struct((-F.col(f"n_{ch}")).alias("neg"), F.col(f"f_{ch}").alias("first"), F.lit(i).alias("idx"))

@@ -20,6 +20,7 @@ BOX = {"lat_min": 18.0, "lat_max": 20.0, "lon_min": -75.0, "lon_max": -70.0}
 
 
 def incidents(spark: SparkSession, root: str) -> DataFrame:
+    """One row per incident: a repeated ``incident_id`` is a copy."""
     return read_table(spark, root, "incidents").dropDuplicates(["incident_id"])
 
 
