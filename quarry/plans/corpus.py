@@ -294,6 +294,43 @@ FROM n WHERE k = 2
 """
 
 
+# --------------------------------------------------------------------------
+# File texts in bounded chunks
+# --------------------------------------------------------------------------
+
+def text_chunks(lines: DataFrame, lines_per_chunk: int = 1000) -> DataFrame:
+    """Each file's lines in line order, joined by line feeds into chunks of at most
+    ``lines_per_chunk`` lines: ``(file_name, chunk_no, first_line_no, n_lines, text)``.
+
+    Concatenating a file's chunks in ``chunk_no`` order gives its whole text; no
+    row ever holds more than one chunk, so a very large file is spread over
+    many rows and tasks.  Lines are numbered within their file by the
+    distributed rank.
+    """
+    numbered = rank_within_groups(distinct_lines(lines), ["file_name"], [F.col("line_no")], "_q_i")
+    chunked = numbered.withColumn("chunk_no", F.floor((F.col("_q_i") - 1) / lines_per_chunk).cast("long"))
+    grouped = chunked.groupBy("file_name", "chunk_no").agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "value"))).alias("_q_l"))
+    return grouped.select(
+        "file_name", "chunk_no", F.col("_q_l")[0]["line_no"].alias("first_line_no"),
+        F.size("_q_l").cast("long").alias("n_lines"),
+        F.array_join(F.transform("_q_l", lambda e: e["value"]), "\n").alias("text"))
+
+
+def file_text_chunks(spark: SparkSession, root: str) -> DataFrame:
+    """Whole text of every file, in chunks of at most 1000 lines."""
+    return text_chunks(corpus(spark, root), 1000)
+
+
+FILE_TEXT_CHUNKS_SQL = r"""
+WITH lines AS (SELECT DISTINCT file_name, line_no, value FROM corpus_lines),
+n AS (SELECT *, (row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1) // 1000 AS chunk_no FROM lines)
+SELECT file_name, CAST(chunk_no AS BIGINT) AS chunk_no, min(line_no) AS first_line_no, count(*) AS n_lines,
+       string_agg(value, chr(10) ORDER BY line_no) AS text
+FROM n GROUP BY file_name, chunk_no
+"""
+
+
 # --------------------------------------------------------------------------
 # Per-line word arrays and e-mail user names
 # --------------------------------------------------------------------------

@@ -95,3 +95,17 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = corpus.word_counts(base.coalesce(1))
     many = corpus.word_counts(base.repartition(13, F.rand(3)))
     assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_text_chunks_match_sql(spark, scale):
+    assert_matches_sql(corpus.file_text_chunks(spark, data_dir(scale)), corpus.FILE_TEXT_CHUNKS_SQL, scale)
+
+
+def test_text_chunks_rebuild_the_file(spark):
+    rows = [("f", i, f"line {i}") for i in range(1, 26)] + [("f", 3, "line 3"), ("g", 7, "")]
+    got = corpus.text_chunks(lines_df(spark, rows), 10).orderBy("file_name", "chunk_no").collect()
+    f_chunks = [r for r in got if r["file_name"] == "f"]
+    assert [r["n_lines"] for r in f_chunks] == [10, 10, 5]
+    assert "\n".join(r["text"] for r in f_chunks) == "\n".join(f"line {i}" for i in range(1, 26))
+    assert [(r["first_line_no"], r["text"]) for r in got if r["file_name"] == "g"] == [(7, "")]
