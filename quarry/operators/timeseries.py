@@ -72,7 +72,13 @@ def _pair_stats(pairs: DataFrame) -> DataFrame:
         F.try_divide(F.covar_samp("x", "y"), F.stddev_samp("x") * F.stddev_samp("y")).alias("corr"))
 
 
-def correlation_matrix(values: DataFrame, key: str, value: str = "ret", blocks: int = 16) -> DataFrame:
+def default_blocks(spark) -> int:
+    """Key blocks for the pairing join: one per eight shuffle partitions, 1 to 64."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(1, min(64, partitions // 8))
+
+
+def correlation_matrix(values: DataFrame, key: str, value: str = "ret", blocks: int | None = None) -> DataFrame:
     """``(a, b, corr, n)`` for every ordered pair of keys, the diagonal included.
 
     Pearson correlation over the periods where both series have a value; NULL
@@ -80,8 +86,11 @@ def correlation_matrix(values: DataFrame, key: str, value: str = "ret", blocks:
     are computed once and mirrored.  To keep one period's many pairs out of a
     single task, the left side is split into ``blocks`` hash blocks of keys and
     the right side is replicated to every block, so the join runs on
-    (period, block).
+    (period, block).  By default the block count follows the session's
+    shuffle partitions.
     """
+    if blocks is None:
+        blocks = default_blocks(values.sparkSession)
     base = values.where(F.col(value).isNotNull()).select(F.col(key).alias("k"), "period", F.col(value).alias("v"))
     left = base.select(F.col("k").alias("a"), "period", F.col("v").alias("x"),
                        F.pmod(F.xxhash64("k"), F.lit(blocks)).alias("_q_blk"))

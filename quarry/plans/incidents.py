@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from quarry.functions.tags import split_tags, tag_code, tag_codes, tag_label
 from quarry.operators.ranking import global_rank
+from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
+# Largest code set for which the long-form indicator table is built.
+MAX_CODES = 1_000_000
 # Map box of the study area: latitude and longitude bounds, both strict.
 BOX = {"lat_min": 18.0, "lat_max": 20.0, "lon_min": -75.0, "lon_max": -70.0}
 
@@ -95,9 +98,13 @@ def category_indicators(df: DataFrame) -> DataFrame:
     exploded there, so the large side is never shuffled for this step.
     """
     kept = in_box(df).select("incident_id", tag_codes(F.col("category")).alias("_q_codes"))
-    codes = kept.select(F.explode("_q_codes").alias("_q_c")).distinct()
+    codes = checkpointed(kept.select(F.explode("_q_codes").alias("_q_c")).distinct())
+    n_codes = codes.count()
+    if n_codes > MAX_CODES:
+        raise ValueError(f"{n_codes} distinct category codes: the indicator table would have "
+                         f"{n_codes} rows per incident")
     code_set = codes.agg(F.array_sort(F.collect_list("_q_c")).alias("_q_all"))
-    # code_set is a single row holding the distinct codes only.
+    # code_set is a single row holding at most MAX_CODES codes.
     return (kept.crossJoin(F.broadcast(code_set))
             .select("incident_id", F.explode("_q_all").alias("code"), "_q_codes")
             .select("incident_id", "code", F.array_contains("_q_codes", F.col("code")).cast("int").alias("present")))

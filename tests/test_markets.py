@@ -59,3 +59,14 @@ def test_network_outputs_are_written(spark):
     mk.write_network(spark, data_dir("sf0.01"), out)
     edges = spark.read.option("header", True).csv(os.path.join(out, "edges"))
     assert edges.count() == mk.monthly_return_network(spark, data_dir("sf0.01")).count()
+
+
+def test_blocked_pairing_does_not_change_the_matrix(spark):
+    from quarry.operators.timeseries import correlation_matrix
+    rows = [(k, p, float((p * 7 + i * 3) % 11)) for i, k in enumerate("ABCDEFG") for p in range(12)]
+    df = spark.createDataFrame(rows, "k string, period int, ret double")
+    one = {(r["a"], r["b"]): (r["n"], r["corr"]) for r in correlation_matrix(df, "k", blocks=1).collect()}
+    five = {(r["a"], r["b"]): (r["n"], r["corr"]) for r in correlation_matrix(df, "k", blocks=5).collect()}
+    assert one.keys() == five.keys() and len(one) == 49
+    for key, (n, r) in one.items():
+        assert five[key][0] == n and (r is None and five[key][1] is None or five[key][1] == pytest.approx(r))
