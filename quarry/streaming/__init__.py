@@ -1,0 +1 @@
+"""Incremental, restart-safe versions of the counting jobs (Structured Streaming)."""
