@@ -109,3 +109,19 @@ def test_text_chunks_rebuild_the_file(spark):
     assert [r["n_lines"] for r in f_chunks] == [10, 10, 5]
     assert "\n".join(r["text"] for r in f_chunks) == "\n".join(f"line {i}" for i in range(1, 26))
     assert [(r["first_line_no"], r["text"]) for r in got if r["file_name"] == "g"] == [(7, "")]
+
+
+def test_count_records_round_trip(spark):
+    import os
+    import tempfile
+
+    from quarry.sources.sinks import text_sink
+
+    counts = corpus.word_count_files(spark, data_dir("sf0.001"))
+    out = tempfile.mkdtemp(prefix="quarry-records-")
+    corpus.write_count_records(counts, "word", os.path.join(out, "words"))
+    back = spark.read.text(os.path.join(out, "words")).select(
+        F.split("value", "\t").getItem(0).alias("word"), F.split("value", "\t").getItem(1).cast("long").alias("count"))
+    assert back.exceptAll(counts).count() == 0 and counts.exceptAll(back).count() == 0
+    text_sink(counts.limit(5), os.path.join(out, "generic"), ["word", "count"], sep="|")
+    assert spark.read.text(os.path.join(out, "generic")).where(~F.col("value").contains("|")).count() == 0
