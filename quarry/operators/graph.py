@@ -94,26 +94,33 @@ def bfs_levels(edges: DataFrame, source: str, src: str = "src", dst: str = "dst"
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(node, component)``: each node labelled with the smallest node of its component.
 
-    Min-label propagation: every round each node takes the smallest label among
-    itself and its neighbours; it stops when no label changes.
+    Alternates two steps on edges that point from a larger to a smaller node.
+    The large star links every larger neighbour of a node to the smallest node
+    it knows; the small star does so with the smaller ones.  Paths shorten by
+    about half each time, so a long chain takes a logarithmic number of rounds.
+    A hub's minimum is aggregated in every task before its shuffle, and its edges
+    meet it in a plain join that adaptive execution can split.
     """
-    # Edges and labels are hash-partitioned by node once and checkpointed with
-    # that partitioning, so each round shuffles only the offered labels.
-    both = _checkpoint(undirected_edges(edges, src, dst).select("node", "nbr").repartition("node"))
-    labels = _checkpoint(both.select("node").distinct().withColumn("component", F.col("node")).repartition("node"))
-    for _ in range(MAX_ROUNDS):
-        offered = (labels.join(both, "node")
-                   .select(F.col("nbr").alias("node"), F.col("component").alias("offer")))
-        best = offered.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = (labels.join(best, "node", "left")
-                   .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"),
-                           (F.col("offer") < F.col("component")).alias("_q_changed")))
-        updated = _checkpoint(updated.repartition("node"))
-        changed = updated.where(F.col("_q_changed")).limit(1).count()
-        labels = updated.drop("_q_changed")
-        if not changed:
-            return labels
-    raise RuntimeError("component labelling did not converge within the round limit")
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    nodes = ends.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    links = _checkpoint(ends.where("a <> b").select(
+        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("nbr")).distinct())
+    before = None
+    while True:
+        summary = links.agg(F.count("*"), F.sum(F.xxhash64("node", "nbr").cast("decimal(20,0)"))).first()
+        if summary == before:
+            break
+        before = summary
+        both = links.unionByName(links.select(F.col("nbr").alias("node"), F.col("node").alias("nbr")))
+        least = both.groupBy("node").agg(F.min("nbr").alias("low"))
+        large = (both.where("nbr > node").join(least, "node")
+                 .select(F.col("nbr").alias("node"), F.least("low", "node").alias("nbr")).distinct())
+        least = large.groupBy("node").agg(F.min("nbr").alias("low"))
+        small = (large.join(least, "node").where("nbr <> low")
+                 .select(F.col("nbr").alias("node"), F.col("low").alias("nbr")))
+        links = _checkpoint(small.unionByName(least.withColumnRenamed("low", "nbr")).distinct())
+    return (nodes.join(links, "node", "left")
+            .select("node", F.coalesce("nbr", "node").alias("component")))
 
 
 def reachable_from(edges: DataFrame, sources: Sequence[str], src: str = "src", dst: str = "dst") -> DataFrame:
