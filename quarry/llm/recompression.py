@@ -96,7 +96,7 @@ def window_anchors(names: np.ndarray, row: np.ndarray, starts: np.ndarray, size:
     alone = np.flatnonzero(count < 1)
     if len(alone):
         anchor[alone] = window_names(names, size)[starts[alone]]
-    return anchor
+    return mix(anchor)  # smallest names are small numbers; buckets need even ones
 
 
 def _windows(words: Words, size: int) -> np.ndarray:

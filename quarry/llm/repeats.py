@@ -102,12 +102,18 @@ def shared_anchors(docs: DataFrame, anchors: Callable[[pa.Table], tuple[np.ndarr
         return mail(key[0].as_py(), bucket_of(names, buckets), fields)
 
     def answer(key: tuple, table: pa.Table) -> pa.Table:
-        single = [np.frombuffer(k, np.uint32) for k in table.column("keys").to_pylist()]
-        many = [np.frombuffer(k, np.uint32) for k in table.column("more").to_pylist()]
-        seen = np.sort(np.concatenate(single + many))
-        shared = np.unique(np.concatenate([seen[1:][seen[1:] == seen[:-1]], *many]))
-        replies = [np.concatenate([s[np.isin(s, shared)], m]).tobytes() for s, m in zip(single, many)]
-        n = len(replies)
+        parts = [np.frombuffer(k, np.uint32) for c in ("keys", "more") for k in table.column(c).to_pylist()]
+        ends = np.cumsum([len(p) for p in parts])
+        n = len(parts) // 2
+        held = np.concatenate(parts)
+        order = np.argsort(held)
+        at = first_of(held[order])
+        size = np.diff(np.append(at, len(order)))
+        several = np.maximum.reduceat(order >= ends[n - 1], at) if len(at) else at  # in one batch already
+        shared = np.empty(len(held), dtype=bool)
+        shared[order] = np.repeat((size > 1) | several, size)
+        told = [p[t] for p, t in zip(parts, np.split(shared, ends[:-1]))]
+        replies = [np.concatenate([a, b]).tobytes() for a, b in zip(told[:n], told[n:])]
         return pa.table({
             "bucket": table.column("bucket"), "batch": table.column("batch"), "keys": pa.array(replies, pa.binary()),
             "docs": pa.array([b""] * n, pa.binary()), "more": pa.array([b""] * n, pa.binary())})

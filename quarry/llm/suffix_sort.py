@@ -76,7 +76,8 @@ class Runs:
         parts = -(-count // size)  # long runs (of one repeated byte, say) are cut
         first, count = pieces(np.zeros(len(first), np.int64), parts) * size + np.repeat(first, parts), np.repeat(count, parts)
         count = np.minimum(np.diff(np.append(first, len(valid))), size)
-        self.start, self.count, self.anchor = valid[first], count, anchor[first]
+        self.start, self.count = valid[first], count
+        self.anchor = mix(anchor[first])  # smallest names are small numbers; buckets need even ones
         self.name = run_names(words, self.start, count, size)
         self.row = np.searchsorted(bounds, self.start, side="right") - 1
 
@@ -120,6 +121,14 @@ def blind_trie_groups(strings: list[bytes]) -> list[int]:
     return [rank[s] for s in strings]
 
 
+def _portions(group: np.ndarray, size: np.ndarray, most: int = 250_000) -> list[slice]:
+    """Cut sorted groups into portions of about ``most`` in size without dividing a group."""
+    ends = np.append(repeats.first_of(group)[1:], len(group))
+    total = np.cumsum(size)[ends - 1] if len(group) else ends[:0]
+    last = ends[np.append(total[1:] // most != total[:-1] // most, True)[:len(total)]]
+    return [slice(a, b) for a, b in zip([0, *last[:-1].tolist()], last.tolist())]
+
+
 def sort_suffixes(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Order the suffixes at the given places by their first ``size`` bytes.
 
@@ -141,8 +150,13 @@ def sort_suffixes(data: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarr
         new[tied[1:]] |= (key[1:] != key[:-1])
     starts = np.flatnonzero(new)
     ends = np.append(starts[1:], len(at))
+    tied = np.flatnonzero(ends - starts > 1)
+    # Groups of one string throughout, the most common kind, are in order already.
+    name = _window_names(words, at[order], size)
+    differs = np.append(0, np.cumsum(np.append(False, name[1:] != name[:-1])))
+    tied = tied[differs[ends[tied]] > differs[starts[tied] + 1]]
     text = data.tobytes()
-    for a, b in zip(starts[ends - starts > 1].tolist(), ends[ends - starts > 1].tolist()):
+    for a, b in zip(starts[tied].tolist(), ends[tied].tolist()):
         places = at[order[a:b]].tolist()
         rank = np.array(blind_trie_groups([text[p + SHALLOW:p + size] for p in places]))
         if rank.any():
@@ -222,12 +236,13 @@ def drop_repeated_bytes(docs: DataFrame, size: int = 50, text: str = "text", doc
         windows = np.where(sharing[back] > 1, count[one], 1)
         best = np.repeat(low, windows)
         first = np.cumsum(windows) - windows
-        places = pieces(start[one[open_]], count[one[open_]])
-        slots = pieces(first[open_], count[one[open_]])
-        if len(places):
-            by, new = sort_suffixes(data, places, size)
-            least = np.minimum.reduceat(best[slots[by]], np.flatnonzero(new))
-            best[slots[by]] = least[np.cumsum(new) - 1]
+        open_ = open_[np.argsort(back[open_], kind="stable")]
+        for some in _portions(back[open_], count[one[open_]]):
+            some = open_[some]
+            by, new = sort_suffixes(data, pieces(start[one[some]], count[one[some]]), size)
+            slots = pieces(first[some], count[one[some]])[by]
+            least = np.minimum.reduceat(best[slots], np.flatnonzero(new))
+            best[slots] = least[np.cumsum(new) - 1]
         # Neighbouring windows with the same owner make one piece.
         owner = np.repeat(np.arange(len(one)), windows)
         cut = np.flatnonzero(np.append(True, (best[1:] != best[:-1]) | (owner[1:] != owner[:-1]))[:len(best)])
