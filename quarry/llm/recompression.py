@@ -116,7 +116,7 @@ def drop_repeated_passages(docs: DataFrame, size: int = 50, text: str = "text",
     rows that share an id never remove each other's words.
     """
     batches = repeats.batch_count(docs, batches)
-    buckets = max(1, batches // 2)
+    buckets = max(1, batches // 4)
     dealt = repeats.dealt(docs, text, doc_id, batches)
 
     def anchored(table: pa.Table) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:

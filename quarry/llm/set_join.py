@@ -125,19 +125,38 @@ def _entries(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(entries))
 
 
-def index_entries(bounds: np.ndarray, tokens: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Index entries of many sets, with the row of each."""
-    size = np.diff(bounds)
-    prefix = np.minimum(size - -(-percent * size // 100) + 1, size)
-    last = tokens[np.maximum(bounds[:-1] + prefix - 1, 0)] if len(tokens) else np.zeros(len(size), np.uint64)
-    plain = (last >> np.uint64(NAME_BITS) == 0) & (size > 0)  # rare tokens only: no need to extend
-    names = [mix(tokens[pieces(bounds[:-1][plain], prefix[plain])])]
-    rows = [np.repeat(np.flatnonzero(plain), prefix[plain])]
-    for row in np.flatnonzero(~plain & (size > 1)):  # two sets of one token each are linked only if equal
-        entries = _entries(tokens[bounds[row]:bounds[row + 1]], percent)
-        names.append(entries)
-        rows.append(np.full(len(entries), row))
-    return np.concatenate(names), np.concatenate(rows)
+class Index:
+    """What a batch of sets asks the index: ``name`` and the ``row`` that asks.
+
+    ``entry`` marks index entries proper.  ``probe`` marks the tokens of a prefix
+    of twice the length; a linked set may lack so few of them that ``needed``
+    must be shared with some other set, which rules most sets out at once.
+    """
+
+    def __init__(self, bounds: np.ndarray, tokens: np.ndarray, percent: int):
+        size = np.diff(bounds)
+        prefix = np.minimum(size - -(-percent * size // 100) + 1, size)
+        probes = np.minimum(2 * prefix, size)
+        self.needed = np.maximum(probes - prefix + 1, 1)
+        last = tokens[np.maximum(bounds[:-1] + prefix - 1, 0)] if len(tokens) else np.zeros(len(size), np.uint64)
+        plain = last >> np.uint64(NAME_BITS) == 0  # rare tokens only: no need for pairs
+        names, rows = [mix(tokens[pieces(bounds[:-1], probes)])], [np.repeat(np.arange(len(size)), probes)]
+        place = pieces(np.zeros(len(size), np.int64), probes)
+        entry, probe = [plain[rows[0]] & (place < prefix[rows[0]])], [np.ones(len(place), bool)]
+        for row in np.flatnonzero(~plain & (size > 1)):  # two sets of one token each are linked only if equal
+            more = _entries(tokens[bounds[row]:bounds[row + 1]], percent)
+            names.append(more)
+            rows.append(np.full(len(more), row))
+            entry.append(np.ones(len(more), bool))
+            probe.append(np.zeros(len(more), bool))
+        self.name, self.row = np.concatenate(names), np.concatenate(rows)
+        self.entry, self.probe = np.concatenate(entry), np.concatenate(probe)
+
+    def shared_entries(self, told: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Entries that other sets have too, and their rows, of the sets that may have a link."""
+        shared = np.bincount(self.row[told & self.probe], minlength=len(self.needed))
+        keep = told & self.entry & (shared >= self.needed)[self.row]
+        return self.name[keep], self.row[keep]
 
 
 def set_names(bounds: np.ndarray, tokens: np.ndarray) -> np.ndarray:
@@ -220,15 +239,15 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sh
     """
     levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs, text, shingle))
     batches = repeats.batch_count(docs, batches)
-    buckets = max(1, batches // 2)
+    buckets = max(1, batches // 4)
     dealt = repeats.dealt(docs, text, doc_id, batches)
 
     def anchors(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         names, sets = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for _, bounds, tokens in token_sets(table, "text", shingle, levels.value):
-            name, row = index_entries(bounds, tokens, percent)
-            names.append(name)
-            sets.append(set_names(bounds, tokens)[row])
+            asked = Index(bounds, tokens, percent)
+            names.append(asked.name)
+            sets.append(set_names(bounds, tokens)[asked.row])
         return np.concatenate(names), np.concatenate(sets)
 
     def index(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -236,11 +255,10 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sh
         name, size, tokens_, entries = [], [], [], []
         seen: set[int] = set()
         for _, bounds, tokens in token_sets(table, "text", shingle, levels.value):
-            entry, row = index_entries(bounds, tokens, percent)
-            told = repeats.is_shared(entry, replies, buckets)
-            entry, row = entry[told].view(np.int64), row[told]
+            asked = Index(bounds, tokens, percent)
+            entry, row = asked.shared_entries(repeats.is_shared(asked.name, replies, buckets))
             order = np.argsort(row, kind="stable")
-            entry, at = entry[order], np.searchsorted(row[order], np.arange(len(bounds)))
+            entry, at = entry[order].view(np.int64), np.searchsorted(row[order], np.arange(len(bounds)))
             names = set_names(bounds, tokens)
             for i, one in enumerate(names.tolist()):
                 wanted = at[i + 1] > at[i] and one not in seen
@@ -261,7 +279,7 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sh
     asked = repeats.shared_anchors(dealt, anchors, buckets)
     rows = stored(dealt.groupBy("batch").cogroup(asked.groupBy("batch")).applyInArrow(index, schema))
     indexed = rows.where("tokens IS NOT NULL")
-    sets = indexed.select("set", "size", "tokens").dropDuplicates(["set"])
+    sets = stored(indexed.select("set", "size", "tokens").dropDuplicates(["set"]))
     postings = stored(indexed.select("set", F.explode("entries").alias("entry")).distinct())
     parts = _components(sets, postings, percent)
 

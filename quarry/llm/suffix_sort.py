@@ -183,7 +183,7 @@ def drop_repeated_bytes(docs: DataFrame, size: int = 50, text: str = "text", doc
     if not 2 * GRAM <= size <= 128:
         raise ValueError("size must be between 40 and 128 bytes")
     batches = repeats.batch_count(docs, batches)
-    buckets = max(1, batches // 2)
+    buckets = max(1, batches // 4)
     dealt = repeats.dealt(docs, text, doc_id, batches)
 
     def runs_of(table: pa.Table) -> tuple[np.ndarray, np.ndarray, Runs, np.ndarray]:
