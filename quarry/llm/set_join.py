@@ -30,7 +30,7 @@ from quarry.operators.graph import connected_components
 CELLS = 2**20  # counters of the frequency table; its size does not grow with the corpus
 BLOCKS = 64
 ROW_BITS, LEVEL_BITS, NAME_BITS = 12, 4, 48
-CLASS_SIZE = 8  # frequent tokens that one class should find in a prefix
+CLASS_SIZE = 4  # frequent tokens that one class should find in a prefix
 
 
 def token_sets(table: pa.Table | pa.RecordBatch, column: str, words_each: int,
@@ -184,44 +184,61 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b", "x", "y").mapInArrow(check, "a bigint, b bigint"))
 
 
+LEADERS = 16  # sets that a group of copies is compared with in one turn
+
+
+def _distinct_lists(postings: DataFrame) -> DataFrame:
+    """Postings of entries that several sets share, one entry for each list of sets.
+
+    Two copies share most of their entries, and one of those says it all.
+    """
+    lists = (postings.groupBy("entry")
+             .agg(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("set", F.lit(i))).alias(f"list{i}") for i in (1, 2)])
+             .where("n > 1").groupBy("n", "list1", "list2").agg(F.min("entry").alias("entry")))
+    return postings.join(lists.select("entry", "n"), "entry")
+
+
 def _components(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
     """``(set, component)`` for every set that is linked with another one.
 
-    Each index entry first links its sets with one of them, picked anew by every
-    entry.  Sets that end up connected need no further comparison with each
-    other.  While that settles most of what is open, it is repeated; the sets
-    left outside the largest part of an entry are then compared with all others
-    there.
+    In each turn the sets of an entry are compared with one of them, its leader.
+    Sets that end up connected need no further comparison with each other, and
+    an entry of two sets is settled at once.  When further turns no longer save
+    much, the sets left outside the largest part of an entry are compared with
+    all others there.
     """
-    links, open_before, turn = None, None, 0
-    nodes = postings.select(F.col("set").alias("node"), F.col("set").alias("component")).distinct()
+    links, cost_before, turn = None, None, 0
+    part = postings.select("entry", "n", "set", F.col("set").alias("part"), F.lit(None).cast("long").alias("main"))
     while True:
-        part = postings.join(nodes.withColumnRenamed("node", "set"), "set", "left").select(
-            "entry", "set", F.coalesce("component", "set").alias("part"))
-        counts = part.groupBy("entry", "part").agg(F.count("*").alias("n"))
-        main = counts.groupBy("entry").agg(F.max(F.struct("n", "part")).alias("top"), F.count("*").alias("parts"))
-        part = stored(part.join(main.where("parts > 1"), "entry").select("entry", "set", "part", "top.part"
-                      ).toDF("entry", "set", "part", "main"))
-        outside = part.where("part <> main")
-        still_open = outside.count()
-        if not still_open:
-            break
-        last = open_before is not None and 2 * still_open > open_before
+        last = False
+        if turn:
+            counts = part.groupBy("entry", "part").agg(F.count("*").alias("size"))
+            main = counts.groupBy("entry").agg(F.max(F.struct("size", "part")).alias("top"), F.count("*").alias("parts"))
+            part = stored(part.drop("main").join(main.where("parts > 1"), "entry").select(
+                "entry", "n", "set", "part", F.col("top.part").alias("main")))
+            cost = part.where("part <> main").agg(F.sum("n")).first()[0]
+            if not cost:
+                break
+            last = cost_before is not None and cost > 0.7 * cost_before
+            cost_before = cost
         if last:
             other = part.select("entry", F.col("set").alias("b"), F.col("part").alias("b_part"), F.col("main").alias("b_main"))
-            pairs = outside.withColumnRenamed("set", "a").join(other, "entry").where(
+            pairs = part.where("part <> main").withColumnRenamed("set", "a").join(other, "entry").where(
                 "part <> b_part AND (b_part = b_main OR a < b)")
         else:
-            lead = F.struct(F.xxhash64("entry", "set", F.lit(turn)), F.col("set"))
-            leaders = part.groupBy("entry").agg(F.min(lead).alias("lead")).select("entry", F.col("lead.set").alias("b"))
-            pairs = part.withColumnRenamed("set", "a").join(leaders, "entry").where("a <> b")
+            lead = F.struct(F.xxhash64("set", F.pmod("entry", F.lit(LEADERS)), F.lit(turn)), F.col("set"), F.col("part"))
+            leaders = part.groupBy("entry").agg(F.min(lead).alias("lead")).select(
+                "entry", F.col("lead.set").alias("b"), F.col("lead.part").alias("b_part"))
+            pairs = part.withColumnRenamed("set", "a").join(leaders, "entry").where("a <> b AND part <> b_part")
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         found = stored(_verified(pairs, sets, percent))
         links = found if links is None else links.unionByName(found)
         nodes = stored(connected_components(links, "a", "b"))
-        open_before, turn = still_open, turn + 1
         if last:
             break
+        part = (part.where("n > 2").drop("part").join(nodes.withColumnRenamed("node", "set"), "set", "left")
+                .withColumn("part", F.coalesce("component", "set")))
+        turn += 1
     return nodes
 
 
@@ -280,7 +297,7 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sh
     rows = stored(dealt.groupBy("batch").cogroup(asked.groupBy("batch")).applyInArrow(index, schema))
     indexed = rows.where("tokens IS NOT NULL")
     sets = stored(indexed.select("set", "size", "tokens").dropDuplicates(["set"]))
-    postings = stored(indexed.select("set", F.explode("entries").alias("entry")).distinct())
+    postings = stored(_distinct_lists(stored(indexed.select("set", F.explode("entries").alias("entry")).distinct())))
     parts = _components(sets, postings, percent)
 
     same = rows.where("size > 0").groupBy("set").agg(F.min("doc").alias("first"))
