@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quarry.llm import decontaminate, mixing, quality, set_join, suffix_sort
-from quarry.llm.stored import stored
+from quarry.stored import stored
 
 
 def _with_text(result: DataFrame, columns: list[str], text: Column) -> DataFrame:

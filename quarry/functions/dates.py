@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # One or two digit month and day, exactly two year digits, nothing else.
-MDY_PATTERN = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+MDY_PATTERN = "^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\\z"
 # Two-digit years up to this value are 20xx, later ones 19xx.
 PIVOT_YY = 68
 

@@ -20,17 +20,6 @@ from pyspark.sql import functions as F
 from quarry.operators.ranking import global_rank
 from quarry.session import checkpointed as _checkpoint
 
-MAX_ROUNDS = 100_000
-# A frontier up to this many rows (its size is counted every round anyway) is
-# broadcast to the edge scan, so the edge table is not shuffled each round.
-MAX_FRONTIER_BROADCAST = 5_000_000
-
-
-def _small(df: DataFrame, rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when its known row count is within the bound."""
-    return F.broadcast(df) if rows <= MAX_FRONTIER_BROADCAST else df
-
-
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
                      order: str | None = None) -> DataFrame:
     """Both directions of every edge as ``(node, nbr[, edge_order])``."""
@@ -66,13 +55,11 @@ def bfs_levels(edges: DataFrame, source: str, src: str = "src", dst: str = "dst"
     size = level.count()
     previous_size = 0
     while size:
-        if depth >= MAX_ROUNDS:
-            raise RuntimeError("breadth-first search did not finish within the round limit")
-        frontier = _small(level.select(F.col("node").alias("parent"), F.col("path").alias("parent_path")), size)
+        frontier = level.select(F.col("node").alias("parent"), F.col("path").alias("parent_path"))
         cand = (both.join(frontier, both["node"] == F.col("parent"))
                 .select(F.col("nbr").alias("node"), "parent_path", F.col("edge_order").cast("long").alias("edge_order")))
         seen = level.select("node") if previous is None else level.select("node").unionByName(previous.select("node"))
-        cand = cand.join(_small(seen, size + previous_size), "node", "left_anti")
+        cand = cand.join(seen, "node", "left_anti")
         best = cand.groupBy("node").agg(F.min(F.struct("parent_path", "edge_order")).alias("_q_key"))
         step = F.struct(F.col("_q_key.edge_order").alias("edge_order"), F.col("node").alias("node"))
         nxt = _checkpoint(best.select("node", F.lit(depth + 1).alias("depth"),
@@ -147,9 +134,9 @@ def within_hops(edges: DataFrame, seeds: Sequence[str], hops: int = 2,
     for d in range(1, hops + 1):
         if size == 0:
             break
-        cand = both.join(_small(level.select("node"), size), "node").select(F.col("nbr").alias("node")).distinct()
+        cand = both.join(level.select("node"), "node").select(F.col("nbr").alias("node")).distinct()
         seen = level.select("node") if previous is None else level.select("node").unionByName(previous.select("node"))
-        nxt = _checkpoint(cand.join(_small(seen, size + previous_size), "node", "left_anti")
+        nxt = _checkpoint(cand.join(seen, "node", "left_anti")
                           .withColumn("distance", F.lit(d)))
         new_size = nxt.count()
         if new_size == 0:

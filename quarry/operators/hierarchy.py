@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.graph import MAX_ROUNDS
 from quarry.operators.ranking import rank_within_groups
 from quarry.session import checkpointed as _checkpoint
 
@@ -57,9 +56,7 @@ def paths(nodes: DataFrame) -> DataFrame:
         F.when(is_root, F.col("node")).alias("root"),
         F.when(is_root, empty).otherwise(F.array(step)).alias("seg")))
     pending = state.where(F.col("root").isNull()).count()
-    for _ in range(MAX_ROUNDS):
-        if pending == 0:
-            break
+    while pending:
         up = state.select(F.col("node").alias("anc"), F.col("anc").alias("_q_anc"),
                           F.col("root").alias("_q_root"), F.col("seg").alias("_q_seg"))
         done = state.where(F.col("root").isNotNull())
@@ -75,8 +72,6 @@ def paths(nodes: DataFrame) -> DataFrame:
             state = _checkpoint(state.where(F.col("root").isNotNull()))
             break
         pending = left
-    else:
-        raise RuntimeError("hierarchy is deeper than the round limit")
     return state.select("node", "root", F.size("seg").alias("depth"), F.col("seg").alias("path"))
 
 

@@ -2,10 +2,9 @@
 
 Jobs often compute one row per file, group or station and join it back to the
 rows.  A sort-merge join would send every row of a hot key to one task, so the
-summary is broadcast - but only after its size is measured: it is
-checkpointed (so counting does not compute it twice) and counted, and above
-``max_rows`` the join stays a shuffle join, where adaptive execution splits
-skewed partitions.
+summary is stored first: Spark then knows its size in bytes and broadcasts it
+below its own threshold; above that the join stays a shuffle join, where
+adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -13,18 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from quarry.session import checkpointed
+from quarry.stored import stored
 
-# Summaries up to this many rows are broadcast to the large side.
-MAX_BROADCAST_ROWS = 2_000_000
 
-
-def join_summary(big: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column, how: str = "inner",
-                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` with ``summary``, broadcasting the summary when it is proven small."""
-    small = checkpointed(summary)
-    if small.count() <= max_rows:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
+def join_summary(big: DataFrame, summary: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """Join ``big`` with ``summary``, which Spark broadcasts if its stored size is small."""
+    return big.join(stored(summary), on, how)

@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 from quarry.operators.ranking import top_k
 
 BOM = "﻿"
-# Pivots discover at most this many distinct column values.
-MAX_PIVOT_VALUES = 1_000
 
 
 def csv_scan(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
@@ -94,18 +92,12 @@ def dense_counts(df: DataFrame, key: str, domain: DataFrame) -> DataFrame:
             .select(key, F.coalesce("count", F.lit(0)).cast("long").alias("count")))
 
 
-def pivot_sum(df: DataFrame, row: str, col: str, value: str, values: Sequence | None = None,
-              total: bool = False, max_values: int = MAX_PIVOT_VALUES) -> DataFrame:
-    """Cross-table of sums with missing cells as 0, optionally with a row total.
+def pivot_sum(df: DataFrame, row: str, col: str, value: str, values: Sequence,
+              total: bool = False) -> DataFrame:
+    """Cross-table of sums for the listed column ``values``, missing cells as 0.
 
-    Without ``values`` the column values are discovered; more than
-    ``max_values`` of them is an error rather than an unbounded row width.
+    ``total`` adds a column with the sum of the listed ones.
     """
-    if values is None:
-        found = [r[0] for r in df.select(col).distinct().limit(max_values + 1).collect()]
-        if len(found) > max_values:
-            raise ValueError(f"more than {max_values} distinct values in {col}; pass them explicitly")
-        values = sorted(v for v in found if v is not None)
     out = df.groupBy(row).pivot(col, list(values)).agg(F.sum(value))
     out = out.fillna(0, subset=[str(v) for v in values])
     if total:

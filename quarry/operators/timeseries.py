@@ -78,7 +78,8 @@ def default_blocks(spark) -> int:
     return max(1, min(64, partitions // 8))
 
 
-def correlation_matrix(values: DataFrame, key: str, value: str = "ret", blocks: int | None = None) -> DataFrame:
+def correlation_matrix(values: DataFrame, key: str, value: str = "ret", blocks: int | None = None,
+                       keys: DataFrame | None = None) -> DataFrame:
     """``(a, b, corr, n)`` for every ordered pair of keys, the diagonal included.
 
     Pearson correlation over the periods where both series have a value; NULL
@@ -88,6 +89,9 @@ def correlation_matrix(values: DataFrame, key: str, value: str = "ret", blocks:
     the right side is replicated to every block, so the join runs on
     (period, block).  By default the block count follows the session's
     shuffle partitions.
+
+    ``keys`` (one column) lists series that belong in the matrix even if they
+    have no value; pairs without a common period get NULL and 0.
     """
     if blocks is None:
         blocks = default_blocks(values.sparkSession)
@@ -98,6 +102,10 @@ def correlation_matrix(values: DataFrame, key: str, value: str = "ret", blocks:
                         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("_q_blk"))
     pairs = left.join(right, ["period", "_q_blk"]).where(F.col("a") <= F.col("b"))
     upper = _pair_stats(pairs)
+    if keys is not None:
+        a, b = keys.toDF("a"), keys.toDF("b")
+        upper = (a.join(b, F.col("a") <= F.col("b")).join(upper, ["a", "b"], "left")
+                 .select("a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "corr"))
     lower = upper.where(F.col("a") < F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "corr")
     return upper.unionByName(lower)
 

@@ -69,8 +69,9 @@ SELECT word, count(*) AS count FROM toks WHERE word <> '' GROUP BY word
 
 def palindrome_counts(lines: DataFrame) -> DataFrame:
     """Whole lines that read the same backwards once trimmed and lower-cased."""
-    cand = distinct_lines(lines).select(F.lower(strip_low_controls(F.col("value"))).alias("palindrome"))
-    kept = cand.where((F.length("palindrome") > 3) & (F.col("palindrome") == F.reverse("palindrome")))
+    word = F.lower(strip_low_controls(F.col("value")))
+    # Copies of a line are equal, so the filter can run before copies are removed.
+    kept = distinct_lines(lines.where((F.length(word) > 3) & (word == F.reverse(word)))).select(word.alias("palindrome"))
     return kept.groupBy("palindrome").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -215,11 +216,11 @@ def shift_decode(lines: DataFrame) -> DataFrame:
     # first position found there orders first occurrences within a line.
     low = ascii_letters(F.col("value"))
     aggs = []
-    # (line_no, position) packed into one long keeps the minimum a hash
-    # aggregate; positions are below 2**31 and line numbers below 2**32.
+    # (line_no, position) as one decimal keeps the minimum a hash aggregate;
+    # it has room for every line number, and positions are below 2**31.
     for i, ch in enumerate(LETTERS):
         pos = F.instr(low, ch)
-        first = F.shiftleft(F.col("line_no"), 31) + pos.cast("long")
+        first = (F.col("line_no").cast("decimal(19,0)") * F.lit(2**31).cast("decimal(10,0)") + pos).cast("decimal(30,0)")
         aggs.append(F.sum(count_char(low, ch)).alias(f"n_{ch}"))
         aggs.append(F.min(F.when(pos > 0, first)).alias(f"f_{ch}"))
     stats = base.groupBy("file_name").agg(*aggs)
@@ -302,7 +303,8 @@ def text_chunks(lines: DataFrame, lines_per_chunk: int = 1000) -> DataFrame:
     """Each file's lines in line order, joined by line feeds into chunks of at most
     ``lines_per_chunk`` lines: ``(file_name, chunk_no, first_line_no, n_lines, text)``.
 
-    Concatenating a file's chunks in ``chunk_no`` order gives its whole text; no
+    Every chunk but the first begins with the line feed that parts it from the
+    one before, so a file's chunks in ``chunk_no`` order add up to its text; no
     row ever holds more than one chunk, so a very large file is spread over
     many rows and tasks.  Lines are numbered within their file by the
     distributed rank.
@@ -314,7 +316,8 @@ def text_chunks(lines: DataFrame, lines_per_chunk: int = 1000) -> DataFrame:
     return grouped.select(
         "file_name", "chunk_no", F.col("_q_l")[0]["line_no"].alias("first_line_no"),
         F.size("_q_l").cast("long").alias("n_lines"),
-        F.array_join(F.transform("_q_l", lambda e: e["value"]), "\n").alias("text"))
+        F.concat(F.when(F.col("chunk_no") > 0, "\n").otherwise(""),
+                 F.array_join(F.transform("_q_l", lambda e: e["value"]), "\n")).alias("text"))
 
 
 def file_text_chunks(spark: SparkSession, root: str) -> DataFrame:
@@ -326,7 +329,7 @@ FILE_TEXT_CHUNKS_SQL = r"""
 WITH lines AS (SELECT DISTINCT file_name, line_no, value FROM corpus_lines),
 n AS (SELECT *, (row_number() OVER (PARTITION BY file_name ORDER BY line_no) - 1) // 1000 AS chunk_no FROM lines)
 SELECT file_name, CAST(chunk_no AS BIGINT) AS chunk_no, min(line_no) AS first_line_no, count(*) AS n_lines,
-       string_agg(value, chr(10) ORDER BY line_no) AS text
+       CASE WHEN chunk_no > 0 THEN chr(10) ELSE '' END || string_agg(value, chr(10) ORDER BY line_no) AS text
 FROM n GROUP BY file_name, chunk_no
 """
 
@@ -369,7 +372,7 @@ FROM w
 
 def email_users(lines: DataFrame) -> DataFrame:
     """User names (text before the first '@') of tokens holding an '@'."""
-    toks = distinct_lines(lines).select(
+    toks = distinct_lines(lines.where(F.col("value").contains("@"))).select(
         "file_name", "line_no", F.explode(tokens(F.col("value"), ASCII_WHITESPACE)).alias("token"))
     users = toks.where(F.col("token").contains("@")).select(
         "file_name", "line_no", F.substring_index("token", "@", 1).alias("user"))

@@ -16,8 +16,6 @@ from quarry.operators.ranking import global_rank
 from quarry.session import checkpointed
 from quarry.sources.tables import read_table
 
-# Largest code set for which the long-form indicator table is built.
-MAX_CODES = 1_000_000
 # Map box of the study area: latitude and longitude bounds, both strict.
 BOX = {"lat_min": 18.0, "lat_max": 20.0, "lon_min": -75.0, "lon_max": -70.0}
 
@@ -47,7 +45,7 @@ def category_dictionary(df: DataFrame) -> DataFrame:
 
 def incident_category_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """Category dictionary of the incidents inside the map box."""
-    return category_dictionary(incidents(spark, root))
+    return category_dictionary(read_table(spark, root, "incidents"))  # copies add no tag
 
 
 _TAGS_SQL = r"""
@@ -82,7 +80,7 @@ def tag_vocabulary(df: DataFrame) -> DataFrame:
 
 def incident_tag_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """Sorted tag vocabulary of the incidents inside the map box."""
-    return tag_vocabulary(incidents(spark, root))
+    return tag_vocabulary(read_table(spark, root, "incidents"))  # copies add no tag
 
 
 INCIDENT_TAG_VOCABULARY_SQL = "WITH " + _TAGS_SQL + r"""
@@ -94,19 +92,11 @@ FROM (SELECT DISTINCT tag FROM cb)
 def category_indicators(df: DataFrame) -> DataFrame:
     """Long-form 0/1 indicator per (incident in the box, code found in the box).
 
-    The code set is one small aggregate row, broadcast to every incident and
-    exploded there, so the large side is never shuffled for this step.
+    Every pair is part of the result, whatever the number of codes.
     """
     kept = in_box(df).select("incident_id", tag_codes(F.col("category")).alias("_q_codes"))
     codes = checkpointed(kept.select(F.explode("_q_codes").alias("_q_c")).distinct())
-    n_codes = codes.count()
-    if n_codes > MAX_CODES:
-        raise ValueError(f"{n_codes} distinct category codes: the indicator table would have "
-                         f"{n_codes} rows per incident")
-    code_set = codes.agg(F.array_sort(F.collect_list("_q_c")).alias("_q_all"))
-    # code_set is a single row holding at most MAX_CODES codes.
-    return (kept.crossJoin(F.broadcast(code_set))
-            .select("incident_id", F.explode("_q_all").alias("code"), "_q_codes")
+    return (kept.crossJoin(codes.withColumnRenamed("_q_c", "code"))
             .select("incident_id", "code", F.array_contains("_q_codes", F.col("code")).cast("int").alias("present")))
 
 
@@ -167,7 +157,12 @@ FROM x GROUP BY code
 
 def report_delay(df: DataFrame) -> DataFrame:
     """Delay from occurrence to receipt in whole seconds, split with floor division."""
-    micros = F.timestamp_diff("MICROSECOND", F.col("incident_date"), F.col("received_at"))
+    def of_day(t):  # read off the clock, so that no time zone comes in
+        return (F.hour(t) * 3600 + F.minute(t) * 60).cast("long") * 1_000_000 + (
+            F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")
+
+    happened, received = F.col("incident_date"), F.col("received_at")
+    micros = (F.datediff(received, happened).cast("long") * 86_400_000_000) + of_day(received) - of_day(happened)
     secs = ((micros - F.pmod(micros, F.lit(1_000_000))) / F.lit(1_000_000)).cast("long")
 
     def floor_div(a, b):

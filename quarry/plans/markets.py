@@ -62,7 +62,7 @@ def monthly_matrix(panel_df: DataFrame, members_df: DataFrame, sectors: Sequence
     """Square correlation matrix of monthly returns over the months every series has."""
     daily = daily_closes(panel_df, chosen_tickers(members_df, sectors))
     returns = complete_periods(monthly_returns(daily), "ticker")
-    m = correlation_matrix(returns, "ticker")
+    m = correlation_matrix(returns, "ticker", keys=daily.select("ticker").distinct())
     return m.select(F.col("a").alias("ticker_a"), F.col("b").alias("ticker_b"), "corr",
                     F.col("n").cast("long").alias("n_months"))
 

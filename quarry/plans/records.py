@@ -27,8 +27,9 @@ def basket_values(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """
     priced = prices.select("item", F.col("price").cast(MONEY).alias("price"), F.lit(True).alias("_q_found"))
     joined = lines.join(priced, "item", "left")
-    missing = F.raise_error(F.concat(F.lit("no price for item "), F.col("item").cast("string")))
-    checked = joined.withColumn("price", F.when(F.col("_q_found").isNull(), missing).otherwise(F.col("price")))
+    missing = F.raise_error(F.concat(F.lit("no price for item "), F.coalesce(F.col("item").cast("string"), F.lit("NULL"))))
+    # The check is a filter, so it runs whatever columns a caller goes on to use.
+    checked = joined.where(F.when(F.col("_q_found").isNull(), missing.cast("boolean")).otherwise(F.lit(True)))
     return checked.groupBy("basket").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum(F.col("amount").cast(MONEY) * F.col("price")).cast(MONEY).alias("value"),
@@ -108,7 +109,7 @@ def parse_catalog(lines: DataFrame, sep: str = CATALOG_SEPARATOR) -> DataFrame:
     """
     fields = F.split(F.col("line"), sep.replace("|", "\\|"))
     n = F.coalesce(F.size("_q_f"), F.lit(0))
-    digits = "^[0-9]+$"
+    digits = r"^[0-9]+\z"
     f2, f4 = F.try_element_at("_q_f", F.lit(2)), F.try_element_at("_q_f", F.lit(4))
     numbers_ok = F.coalesce(f2.rlike(digits) & f4.rlike(digits), F.lit(False))
     reason = F.when(F.col("line").isNull() | (n != 4), "field_count").when(~numbers_ok, "bad_number").otherwise("ok")
@@ -121,6 +122,12 @@ def parse_catalog(lines: DataFrame, sep: str = CATALOG_SEPARATOR) -> DataFrame:
                     F.when(valid, author).alias("author")))
 
 
+def write_catalog(records: DataFrame, path: str) -> None:
+    """Write the valid records as JSON text, one per line."""
+    fields = F.struct("line_id", "title", "pub_date", "author")
+    records.where("valid").select(F.to_json(fields).alias("value")).write.text(path)
+
+
 def books_by(records: DataFrame, author: str) -> DataFrame:
     """One row: the author name and how many valid records carry it exactly."""
     return (records.where(F.col("valid") & (F.col("author.name") == F.lit(author)))
@@ -137,7 +144,7 @@ def oldest_record(records: DataFrame) -> DataFrame:
 def packed_totals(df: DataFrame, id_cols: Sequence[str], cell_cols: Sequence[str], sep: str = ";") -> DataFrame:
     """Keep the id columns and add up every plain digit token packed into the other cells."""
     parts = [F.coalesce(F.split(F.col(c), sep), F.array().cast("array<string>")) for c in cell_cols]
-    tokens = F.filter(F.flatten(F.array(*parts)), lambda t: t.rlike("^[0-9]+$"))
+    tokens = F.filter(F.flatten(F.array(*parts)), lambda t: t.rlike(r"^[0-9]+\z"))
     # A token too long for a 64-bit integer makes the total NULL rather than failing.
     total = F.aggregate(tokens, F.lit(0).cast("long"), lambda acc, t: F.try_add(acc, t.try_cast("long")))
     return df.select(*id_cols, total.alias("total_genomes"))

@@ -157,9 +157,9 @@ def even_odd_popularity_report(spark: SparkSession, root: str) -> DataFrame:
 def write_parity_report(report: DataFrame, path: str) -> None:
     """One sorted CSV section per parity and a final line naming the winner: ``winner,score``."""
     sectioned_report_sink(report.drop("winner"), f"{path}/sections", "parity", ["rank"])
-    winner = (report.where(F.col("parity") == F.col("winner"))
-               .select(F.concat(F.col("winner"), F.lit(","), F.format_number("side_score", 2)).alias("value"))
-               .limit(1))
+    score = F.max(F.when(F.col("parity") == F.col("winner"), F.col("side_score")))  # null if that side has no years
+    winner = report.agg(F.max("winner").alias("winner"), score.alias("score")).select(F.concat(
+        F.coalesce("winner", F.lit("odd")), F.lit(","), F.coalesce(F.format_number("score", 2), F.lit(""))).alias("value"))
     winner.write.mode("overwrite").text(f"{path}/winner")
 
 

@@ -33,14 +33,23 @@ INCIDENT_SCHEMA = ("incident_id long, title string, incident_date timestamp_ntz,
 def table_glob(root: str, name: str) -> str:
     """A glob naming a stored table whether it is one file or a folder of parts.
 
-    A file stream needs a folder or a glob, never a bare file path.
+    A file stream needs a folder or a glob, never a bare file path.  The bracket
+    makes a glob of the exact name, so tables with longer names stay out.
     """
-    return f"{root.rstrip('/')}/{name}*.parquet"
+    return f"{root.rstrip('/')}/{name}.parque[t]"
 
 
 def _job_folder(spark: SparkSession, name: str, source: str) -> str:
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
-    return os.path.join(checkpoint_dir(spark), "streams", f"{name}-{digest}")
+    # Spark makes a new checkpoint folder for every application; progress must outlive them.
+    shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return os.path.join(shared, "streams", f"{name}-{digest}")
+
+
+def _files(spark: SparkSession, schema: str, max_files_per_batch: int | None):
+    """A reader of new files that skips none for its age."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
 
 
 def run_counts(spark: SparkSession, counts: DataFrame, output: str, checkpoint: str,
@@ -73,9 +82,7 @@ def word_count_stream_frame(lines: DataFrame) -> DataFrame:
 def stream_word_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
                        max_files_per_batch: int | None = None, trigger_once: bool = True):
     """Keep ``output`` up to date with the word counts of the files under ``source``."""
-    reader = spark.readStream.schema(CORPUS_SCHEMA)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = _files(spark, CORPUS_SCHEMA, max_files_per_batch)
     return run_counts(spark, word_count_stream_frame(reader.parquet(source)), output, checkpoint, trigger_once)
 
 
@@ -99,9 +106,7 @@ def incident_counts_stream_frame(reports: DataFrame) -> DataFrame:
 def stream_incident_counts(spark: SparkSession, source: str, output: str, checkpoint: str,
                            max_files_per_batch: int | None = None, trigger_once: bool = True):
     """Keep ``output`` up to date with daily incident counts per category code."""
-    reader = spark.readStream.schema(INCIDENT_SCHEMA)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = _files(spark, INCIDENT_SCHEMA, max_files_per_batch)
     return run_counts(spark, incident_counts_stream_frame(reader.parquet(source)), output, checkpoint,
                       trigger_once)
 

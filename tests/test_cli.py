@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from conftest import data_dir
+from table_checks import data_dir
 from quarry.__main__ import jobs, main
 from quarry.plans import corpus
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_matches_sql, data_dir
+from table_checks import assert_matches_sql, data_dir
 from quarry.plans import corpus
 
 SCALES = ["sf0.01", "odd"]
@@ -107,7 +107,7 @@ def test_text_chunks_rebuild_the_file(spark):
     got = corpus.text_chunks(lines_df(spark, rows), 10).orderBy("file_name", "chunk_no").collect()
     f_chunks = [r for r in got if r["file_name"] == "f"]
     assert [r["n_lines"] for r in f_chunks] == [10, 10, 5]
-    assert "\n".join(r["text"] for r in f_chunks) == "\n".join(f"line {i}" for i in range(1, 26))
+    assert "".join(r["text"] for r in f_chunks) == "\n".join(f"line {i}" for i in range(1, 26))
     assert [(r["first_line_no"], r["text"]) for r in got if r["file_name"] == "g"] == [(7, "")]
 
 

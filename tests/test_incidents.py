@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir
+from table_checks import assert_matches_sql, data_dir
 from quarry.plans import incidents as inc
 
 

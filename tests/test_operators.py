@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from quarry.operators import tables
 from quarry.operators.ranking import global_rank, rank_within_groups, top_k_per_group
 
@@ -58,10 +58,8 @@ def test_dense_counts_and_pivot(spark):
     domain = spark.range(0, 4)
     dense = {r["s"]: r["count"] for r in tables.dense_counts(df, "s", domain).collect()}
     assert dense == {0: 0, 1: 2, 2: 1, 3: 0}
-    piv = {r["s"]: (r["x"], r["y"], r["total"]) for r in tables.pivot_sum(df, "s", "c", "v", total=True).collect()}
+    piv = {r["s"]: (r["x"], r["y"], r["total"]) for r in tables.pivot_sum(df, "s", "c", "v", ["x", "y"], total=True).collect()}
     assert piv == {1: (2.0, 3.0, 5.0), 2: (5.0, 0.0, 5.0), 5: (1.0, 0.0, 1.0)}
-    with pytest.raises(ValueError):
-        tables.pivot_sum(df, "s", "c", "v", max_values=1)
 
 
 def test_flatten_groups_and_latest(spark):

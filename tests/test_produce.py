@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir
+from table_checks import assert_matches_sql, data_dir
 from quarry.plans import produce as pr
 
 

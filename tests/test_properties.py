@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_checks import data_dir
 from quarry.functions.dna import bases
 from quarry.operators import hierarchy
 from quarry.plans import corpus, markets, routes, sequences, weather

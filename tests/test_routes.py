@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir, duck
+from table_checks import assert_matches_sql, data_dir, duck
 from quarry.operators import graph, hierarchy
 from quarry.plans import routes
 
@@ -60,17 +60,20 @@ def test_bfs_matches_python(spark, scale):
 
 
 def test_bfs_small_graph(spark):
-    edges = [(1, "ORD", "CVG"), (2, "ORD", "JFK"), (3, "ORD", "MSP"), (4, "ORD", "DEN"),
-             (5, "CVG", "ATL"), (6, "JFK", "ATL"), (7, "MSP", "PHX"), (8, "DEN", "IAH"),
-             (9, "DEN", "SEA"), (10, "ATL", "SAN"), (11, "PHX", "SFO"), (12, "IAH", "SAN"),
-             (13, "SEA", "SFO"), (14, "SFO", "SFO")]
+    # Made up: a square with a tail, a parallel edge and an island.
+    edges = [(1, "root", "left"), (2, "root", "right"), (3, "right", "far"), (4, "left", "far"),
+             (5, "right", "side"), (6, "far", "tail"), (7, "root", "left"), (8, "isle", "reef")]
     df = spark.createDataFrame(edges, "route_id long, src string, dst string")
-    got = sorted((r["visit_rank"], r["node"], r["depth"]) for r in graph.bfs_levels(df, "ORD").collect())
-    assert [n for _, n, _ in got] == ["ORD", "CVG", "JFK", "MSP", "DEN", "ATL", "PHX", "IAH", "SEA",
-                                      "SAN", "SFO"]
-    assert graph.bfs_levels(df, "NOPE").count() == 0
+    got = sorted((r["visit_rank"], r["node"], r["depth"]) for r in graph.bfs_levels(df, "root").collect())
+    assert got == [(1, "root", 0), (2, "left", 1), (3, "right", 1), (4, "far", 2), (5, "side", 2), (6, "tail", 3)]
 
 
+def test_components_of_a_long_chain(spark):
+    df = spark.range(300).selectExpr("id AS src", "id + 1 AS dst").unionByName(
+        spark.createDataFrame([(900, 901), (950, 950)], "src long, dst long"))
+    got = dict(map(tuple, graph.connected_components(df).collect()))
+    assert got == {**{i: 0 for i in range(301)}, 900: 900, 901: 900, 950: 950}
+
 def test_components_and_islands(spark):
     edges = [(1, "a", "b"), (2, "b", "c"), (3, "c", "a"), (4, "x", "y"), (5, "z", "z")]
     df = spark.createDataFrame(edges, "route_id long, src string, dst string")

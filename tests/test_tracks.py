@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir
+from table_checks import assert_matches_sql, data_dir
 from quarry.plans import tracks as tr
 from quarry.sources.sinks import read_csv
 

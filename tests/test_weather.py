@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_matches_sql, data_dir, duck
+from table_checks import assert_matches_sql, data_dir, duck
 from quarry.plans import weather as wx
 
 
