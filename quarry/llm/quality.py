@@ -89,7 +89,7 @@ class NearestVote:
         cosine = self._vectors(self._scaled(counts)) @ self.vectors.T
         k = min(self.neighbours, cosine.shape[1])
         near = np.argpartition(cosine, -k, axis=1)[:, -k:]
-        weight = np.maximum(np.take_along_axis(cosine, near, 1), 1e-6) ** 8
+        weight = np.maximum(np.take_along_axis(cosine, near, 1), 1e-3) ** 8
         return (weight * self.labels[near]).sum(axis=1) / weight.sum(axis=1)
 
 

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quarry.llm.stored import new_folder
+from quarry.stored import new_folder
 
 SMALLEST_SHARED = 100  # bytes; a revisit record would save nothing on smaller payloads
 HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=UTF-8\r\n\r\n"
