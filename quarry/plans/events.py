@@ -28,3 +28,22 @@ SELECT user_id, count(*) AS rows, count(*) FILTER (WHERE event_type = 'purchase'
        count(*) FILTER (WHERE event_type = 'purchase') / count(*) AS share
 FROM events GROUP BY user_id
 """
+
+
+def sunday_boardings(spark: SparkSession, root: str) -> DataFrame:
+    """Bus and rail boardings of all transit systems per Sunday or holiday.
+
+    Rows delivered twice count once; a day without any rail figure has NULL.
+    """
+    days = read_table(spark, root, "ridership").where(F.col("day_type").isin("U", "u"))
+    once = days.select("system", "service_date", "bus", "rail_boardings").distinct()
+    return once.groupBy("service_date").agg(
+        F.countDistinct("system").alias("systems"), F.sum("bus").alias("bus"), F.sum("rail_boardings").alias("rail"))
+
+
+SUNDAY_BOARDINGS_SQL = r"""
+SELECT service_date, count(DISTINCT system) AS systems, CAST(sum(bus) AS BIGINT) AS bus,
+       CAST(sum(rail_boardings) AS BIGINT) AS rail
+FROM (SELECT DISTINCT system, service_date, bus, rail_boardings FROM ridership WHERE day_type IN ('U', 'u'))
+GROUP BY service_date
+"""

@@ -17,7 +17,7 @@ TABLES = [
     "corpus_lines", "tracks", "produce_sales", "price_panel", "sector_members", "roster",
     "ledger", "incidents", "weather_daily", "fx_rates", "dna_reads", "routes",
     "customer", "supplier", "part", "orders", "lineitem", "events", "nation", "region",
-    "documents",
+    "documents", "ridership",
 ]
 
 
