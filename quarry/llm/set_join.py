@@ -11,7 +11,7 @@ pair unless n - 1 of them are missing from the other set, so a prefix is
 extended until rare tokens, plus n - 1 for every frequent class, exceed the
 number of tokens that a linked set may lack.  No link is missed.
 
-Candidates that share an index entry are then verified on their whole sets.
+Sets that share an index entry are then compared as a whole, block by block.
 """
 
 from __future__ import annotations
@@ -165,81 +165,97 @@ def set_names(bounds: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix((total[bounds[1:]] - total[bounds[:-1]]) + np.diff(bounds).astype(np.uint64)).view(np.int64)
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of set names whose sets overlap enough."""
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("x"), batch.column("y")):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    left = sets.select(F.col("set").alias("a"), F.col("tokens").alias("x"), F.col("size").alias("m"))
-    right = sets.select(F.col("set").alias("b"), F.col("tokens").alias("y"), F.col("size").alias("n"))
-    fits = (F.least("m", "n") * 100 >= F.greatest("m", "n") * percent)
-    return (pairs.join(left, "a").join(right, "b").where(fits)
-            .select("a", "b", "x", "y").mapInArrow(check, "a bigint, b bigint"))
-
-
-LEADERS = 16  # sets that a group of copies is compared with in one turn
-
-
-def _distinct_lists(postings: DataFrame) -> DataFrame:
-    """Postings of entries that several sets share, one entry for each list of sets.
+BLOCK_SETS, BLOCK_TOKENS = 128, 2**16  # about what one block holds; a longer set is a block of its own
+COLUMNS = 4096
+
+
+def connections(names: np.ndarray, sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Compare all the sets exactly and return pairs of names that connect the linked ones, at most one a set."""
+    size = np.array([len(s) for s in sets], np.int64)
+    row = np.repeat(np.arange(len(sets)), size)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = times > 1
+    keep = shared[column]
+    row, column = row[keep], (np.cumsum(shared) - 1)[column[keep]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for at in range(0, int(np.count_nonzero(shared)), COLUMNS):
+        some = slice(*np.searchsorted(column, [at, at + COLUMNS]))
+        holds = np.zeros((len(sets), int(column[some][-1]) - at + 1), np.float32)
+        holds[row[some], column[some] - at] = 1
+        common += holds @ holds.T
+    linked = 100 * common >= percent * (size[:, None] + size - common)
+    label, before = np.arange(len(sets)), None
+    while before is None or (label != before).any():
+        before = label
+        label = np.minimum(label, np.where(linked, label, len(sets)).min(axis=1))
+        label = label[label]
+    moved = np.flatnonzero(label != np.arange(len(sets)))
+    return names[moved], names[label[moved]]
+
+
+def _compared(jobs: DataFrame, members: DataFrame, block: list[str], percent: int) -> DataFrame:
+    """Compare the sets of all blocks of a ``job`` with each other; returns connecting pairs ``(a, b)``."""
+    def compare(table: pa.Table) -> pa.Table:
+        tokens = [np.frombuffer(t, np.uint64) for t in table.column("tokens").to_pylist()]
+        a, b = connections(table.column("set").to_numpy(), tokens, percent)
+        return pa.table({"a": a, "b": b})
+
+    return (jobs.join(members, block).select("job", "set", "tokens")
+            .groupBy("job").applyInArrow(compare, "a bigint, b bigint"))
+
+
+def _distinct_lists(postings: DataFrame, member: str) -> DataFrame:
+    """Postings of entries with several members, one entry for each list of members.
 
     Two copies share most of their entries, and one of those says it all.
     """
     lists = (postings.groupBy("entry")
-             .agg(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64("set", F.lit(i))).alias(f"list{i}") for i in (1, 2)])
+             .agg(F.count("*").alias("n"), *[F.bit_xor(F.xxhash64(member, F.lit(i))).alias(f"list{i}") for i in (1, 2)])
              .where("n > 1").groupBy("n", "list1", "list2").agg(F.min("entry").alias("entry")))
     return postings.join(lists.select("entry", "n"), "entry")
 
 
+def _blocks(sets: DataFrame, postings: DataFrame) -> DataFrame:
+    """Deal sets into blocks ``(home, no)``: a set's home is the entry that it shares with most others."""
+    home = (postings.groupBy("set").agg(F.max(F.struct("n", "entry")).alias("top"))
+            .select("set", F.col("top.entry").alias("home")).join(sets.select("set", "size"), "set"))
+    held = home.groupBy("home").agg(F.count("*").alias("held"), F.sum("size").alias("tokens")).select(
+        "home", "held", F.ceil(F.greatest(F.col("held") / BLOCK_SETS, F.col("tokens") / BLOCK_TOKENS)).alias("blocks"))
+    return home.join(held, "home").select("set", "home", "held", F.expr("pmod(xxhash64(set), blocks)").alias("no"))
+
+
 def _components(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """``(set, component)`` for every set that is linked with another one.
+    """``(node, component)`` for every set that is linked with another one.
 
-    In each turn the sets of an entry are compared with one of them, its leader.
-    Sets that end up connected need no further comparison with each other, and
-    an entry of two sets is settled at once.  When further turns no longer save
-    much, the sets left outside the largest part of an entry are compared with
-    all others there.
+    First every block is compared with itself and with the first block of its
+    home, which connects most copies at a cost that grows with their number.
+    An entry whose sets are connected by then is settled.  In the others, the
+    sets outside the largest part are loose; their blocks are compared with all
+    blocks that share such an entry.
     """
-    links, cost_before, turn = None, None, 0
-    part = postings.select("entry", "n", "set", F.col("set").alias("part"), F.lit(None).cast("long").alias("main"))
-    while True:
-        last = False
-        if turn:
-            counts = part.groupBy("entry", "part").agg(F.count("*").alias("size"))
-            main = counts.groupBy("entry").agg(F.max(F.struct("size", "part")).alias("top"), F.count("*").alias("parts"))
-            part = stored(part.drop("main").join(main.where("parts > 1"), "entry").select(
-                "entry", "n", "set", "part", F.col("top.part").alias("main")))
-            cost = part.where("part <> main").agg(F.sum("n")).first()[0]
-            if not cost:
-                break
-            last = cost_before is not None and cost > 0.7 * cost_before
-            cost_before = cost
-        if last:
-            other = part.select("entry", F.col("set").alias("b"), F.col("part").alias("b_part"), F.col("main").alias("b_main"))
-            pairs = part.where("part <> main").withColumnRenamed("set", "a").join(other, "entry").where(
-                "part <> b_part AND (b_part = b_main OR a < b)")
-        else:
-            lead = F.struct(F.xxhash64("set", F.pmod("entry", F.lit(LEADERS)), F.lit(turn)), F.col("set"), F.col("part"))
-            leaders = part.groupBy("entry").agg(F.min(lead).alias("lead")).select(
-                "entry", F.col("lead.set").alias("b"), F.col("lead.part").alias("b_part"))
-            pairs = part.withColumnRenamed("set", "a").join(leaders, "entry").where("a <> b AND part <> b_part")
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        found = stored(_verified(pairs, sets, percent))
-        links = found if links is None else links.unionByName(found)
-        nodes = stored(connected_components(links, "a", "b"))
-        if last:
-            break
-        part = (part.where("n > 2").drop("part").join(nodes.withColumnRenamed("node", "set"), "set", "left")
-                .withColumn("part", F.coalesce("component", "set")))
-        turn += 1
-    return nodes
+    blocks = stored(_blocks(sets, postings))
+    members = blocks.join(sets.select("set", "tokens"), "set")
+    jobs = blocks.where("held > 1").select("home", "no").distinct().select(
+        F.xxhash64("home", "no").alias("job"), "home", F.explode(F.array_distinct(F.array("no", F.lit(0)))).alias("no"))
+    near = stored(_compared(jobs, members, ["home", "no"], percent))
+
+    parts = connected_components(near, "a", "b").withColumnRenamed("node", "set")
+    placed = stored(postings.join(parts, "set", "left").select("entry", "set", F.coalesce("component", "set").alias("part")))
+    sizes = placed.groupBy("entry", "part").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("entry").agg(F.max(F.struct("size", "part")).alias("top"), F.count("*").alias("parts"))
+    open_ = stored(placed.join(main.where("parts > 1"), "entry").select("entry", "set", (F.col("part") != F.col("top.part")).alias("loose")))
+    loose = open_.groupBy("set").agg(F.max("loose").alias("loose"))
+    key = F.struct("home", "no", "loose").alias("block")
+    members = stored(members.join(loose, "set").select("set", "tokens", key))
+    held = stored(open_.select("entry", "set").join(members.select("set", "block"), "set").select("entry", "block").distinct())
+    held = _distinct_lists(held, "block").select("entry", F.col("block").alias("a"))
+    pairs = held.join(held.withColumnRenamed("a", "b"), "entry").where(
+        "a < b AND (a.loose OR b.loose) AND NOT (a.home = b.home AND (a.no = b.no OR a.no = 0 OR b.no = 0))")
+    jobs = pairs.select("a", "b").distinct().select(F.xxhash64("a", "b").alias("job"), F.explode(F.array("a", "b")).alias("block"))
+    far = stored(_compared(jobs, members, ["block"], percent))
+    return stored(connected_components(near.unionByName(far), "a", "b"))
 
 
 def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 5, percent: int = 80,
@@ -297,7 +313,7 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sh
     rows = stored(dealt.groupBy("batch").cogroup(asked.groupBy("batch")).applyInArrow(index, schema))
     indexed = rows.where("tokens IS NOT NULL")
     sets = stored(indexed.select("set", "size", "tokens").dropDuplicates(["set"]))
-    postings = stored(_distinct_lists(stored(indexed.select("set", F.explode("entries").alias("entry")).distinct())))
+    postings = stored(_distinct_lists(stored(indexed.select("set", F.explode("entries").alias("entry")).distinct()), "set"))
     parts = _components(sets, postings, percent)
 
     same = rows.where("size > 0").groupBy("set").agg(F.min("doc").alias("first"))
