@@ -91,6 +91,26 @@ def test_similar_groups_match_all_pairs(docs):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_large_group_of_near_copies_spans_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(set_join, "BLOCK_SETS", 4)
+    random.seed(8)
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(90):  # about as many pairs above the threshold as below it
+        words = list(base)
+        for at in random.sample(range(150), random.choice([1, 2, 3, 5, 7])):
+            words[at] = f"own{i}"
+        rows.append((i, " ".join(words)))
+    sets = [{tuple(t.split()[i:i + 4]) for i in range(147)} for _, t in rows]
+    links = [[b for b, y in enumerate(sets) if 100 * len(x & y) >= 85 * len(x | y)] for x in sets]
+    group = list(range(90))
+    for _ in rows:
+        group = [min(group[b] for b in linked) for linked in links]
+    got = set_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string"), shingle=4, percent=85, batches=4)
+    assert {r["row"]["doc_id"]: r["component_id"] for r in got.collect()} == dict(enumerate(group))
+    assert 1 < len(set(group)) < 90
+
+
 def test_benchmark_passages_are_found_and_cut(spark):
     item = "One two, three four five six seven eight nine ten ELEVEN twelve"
     items = spark.createDataFrame([(2, item), (10, "short item"), (3, None), (None, "nobody knows")], "item_id long, text string")
