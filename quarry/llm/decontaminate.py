@@ -152,18 +152,22 @@ def mark_benchmark(docs: DataFrame, items: DataFrame, window: int = 10, text: st
         F.array().cast("array<string>").alias("items"))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in marked.schema)
     context = docs.sparkSession.sparkContext
-    for turn, automaton in enumerate(_automata(items, item_text, item_id, window)):
-        marked = stored(marked) if turn else marked
-        marked = marked.mapInArrow(_marker(context.broadcast(automaton)), schema)
-    final = schema.replace("hits binary", "n_hit bigint").replace("text string", "clean string")
-    return marked.mapInArrow(_cleaner, final)
+    automata = _automata(items, item_text, item_id, window)
+    automaton = next(automata)
+    for following in automata:
+        marked = stored(marked.mapInArrow(_marker(context.broadcast(automaton)), schema))
+        automaton = following
+    mark = _marker(context.broadcast(automaton))
+    final = ", ".join(["row " + marked.schema["row"].dataType.simpleString(),
+                       "clean string, n_words bigint, n_hit bigint, items array<string>"])
+    return marked.mapInArrow(lambda batches: _cleaner(mark(batches)), final)  # one Python worker a task does both
 
 
 def _marker(shared):
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = shared.value
         for batch in batches:
-            for part in slices(batch, "text", 4 << 20):
+            for part in slices(batch, "text"):
                 words = Words(part.column("text"), NOT_ALPHANUMERIC, lower=True)
                 ids = automaton.known(words.name)
                 hit = np.concatenate([np.zeros(0, bool), *(

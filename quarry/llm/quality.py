@@ -108,7 +108,7 @@ def fit_votes(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: st
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (p for at in range(0, len(batch), 256) for p in slices(batch.slice(at, 256), "text", 4 << 20)):
+            for part in (p for at in range(0, len(batch), 256) for p in slices(batch.slice(at, 256), "text")):
                 rows = term_counts(part.column("text")).astype(np.float32)
                 yield pa.record_batch({"label": part.column("label"),
                                        "counts": pa.array([r.tobytes() for r in rows], pa.binary())})
@@ -135,7 +135,7 @@ def score_quality(docs: DataFrame, votes: NearestVote | None, text: str = "text"
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (p for at in range(0, len(batch), 256) for p in slices(batch.slice(at, 256), "text", 4 << 20)):
+            for part in (p for at in range(0, len(batch), 256) for p in slices(batch.slice(at, 256), "text")):
                 scores = shared.value.scores(term_counts(part.column("text"))).astype(np.float64)
                 yield pa.record_batch({"row": part.column("row"), "score": pa.array(np.clip(scores, 0, 1))})
 
@@ -151,7 +151,7 @@ def drop_low_quality(docs: DataFrame, votes: NearestVote | None, least: float =
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (p for at in range(0, len(batch), 256) for p in slices(batch.slice(at, 256), text, 4 << 20)):
+            for part in (p for at in range(0, len(batch), 256) for p in slices(batch.slice(at, 256), text)):
                 yield part.filter(pa.array(shared.value.scores(term_counts(part.column(text))) >= least))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -42,7 +42,7 @@ def token_sets(table: pa.Table | pa.RecordBatch, column: str, words_each: int,
     shingle is one token of all its words.
     """
     first = 0
-    for part in slices(table, column, 4 << 20):
+    for part in slices(table, column):
         for at in range(0, len(part), 1 << ROW_BITS):
             piece = part.slice(at, 1 << ROW_BITS)
             words = Words(piece.column(column), WHITE_SPACE, lower=True)

@@ -75,8 +75,11 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return flat[bounds[0]:bounds[-1]], bounds - bounds[0]
 
 
-def slices(table: pa.RecordBatch | pa.Table, column: str, most_bytes: int) -> Iterator[pa.RecordBatch | pa.Table]:
-    """Cut a batch into pieces of about ``most_bytes`` of text; one longer text stays whole."""
+def slices(table: pa.RecordBatch | pa.Table, column: str, most_bytes: int = 1 << 20) -> Iterator[pa.RecordBatch | pa.Table]:
+    """Cut a batch into pieces of about ``most_bytes`` of text; one longer text stays whole.
+
+    A piece takes some forty times its size while its words are named.
+    """
     _, bounds = text_buffer(table.column(column))
     start = 0
     while start < len(table):
