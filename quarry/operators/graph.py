@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quarry.operators.ranking import global_rank
 from quarry.session import checkpointed as _checkpoint
 
+
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
                      order: str | None = None) -> DataFrame:
     """Both directions of every edge as ``(node, nbr[, edge_order])``."""
@@ -53,7 +54,6 @@ def bfs_levels(edges: DataFrame, source: str, src: str = "src", dst: str = "dst"
     previous = None
     depth = 0
     size = level.count()
-    previous_size = 0
     while size:
         frontier = level.select(F.col("node").alias("parent"), F.col("path").alias("parent_path"))
         cand = (both.join(frontier, both["node"] == F.col("parent"))
@@ -68,7 +68,7 @@ def bfs_levels(edges: DataFrame, source: str, src: str = "src", dst: str = "dst"
         if new_size == 0:
             break
         previous, level = level, nxt
-        previous_size, size = size, new_size
+        size = new_size
         levels.append(nxt)
         depth += 1
     out = levels[0]
@@ -130,7 +130,7 @@ def within_hops(edges: DataFrame, seeds: Sequence[str], hops: int = 2,
     level = _checkpoint(_nodes_among(both, seeds).withColumn("distance", F.lit(0)))
     levels = [level]
     previous = None
-    size, previous_size = level.count(), 0
+    size = level.count()
     for d in range(1, hops + 1):
         if size == 0:
             break
@@ -142,7 +142,7 @@ def within_hops(edges: DataFrame, seeds: Sequence[str], hops: int = 2,
         if new_size == 0:
             break
         previous, level = level, nxt
-        previous_size, size = size, new_size
+        size = new_size
         levels.append(nxt)
     out = levels[0]
     for part in levels[1:]:

@@ -79,7 +79,7 @@ def default_blocks(spark) -> int:
 
 
 def correlation_matrix(values: DataFrame, key: str, value: str = "ret", blocks: int | None = None,
-                       keys: DataFrame | None = None) -> DataFrame:
+                       keys: DataFrame | None = None, mirror: bool = True) -> DataFrame:
     """``(a, b, corr, n)`` for every ordered pair of keys, the diagonal included.
 
     Pearson correlation over the periods where both series have a value; NULL
@@ -91,7 +91,8 @@ def correlation_matrix(values: DataFrame, key: str, value: str = "ret", blocks:
     shuffle partitions.
 
     ``keys`` (one column) lists series that belong in the matrix even if they
-    have no value; pairs without a common period get NULL and 0.
+    have no value; pairs without a common period get NULL and 0.  Without
+    ``mirror`` only the pairs with ``a <= b`` are returned.
     """
     if blocks is None:
         blocks = default_blocks(values.sparkSession)
@@ -106,6 +107,8 @@ def correlation_matrix(values: DataFrame, key: str, value: str = "ret", blocks:
         a, b = keys.toDF("a"), keys.toDF("b")
         upper = (a.join(b, F.col("a") <= F.col("b")).join(upper, ["a", "b"], "left")
                  .select("a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "corr"))
+    if not mirror:
+        return upper
     lower = upper.where(F.col("a") < F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "corr")
     return upper.unionByName(lower)
 

@@ -58,11 +58,15 @@ def monthly_returns(daily: DataFrame) -> DataFrame:
     return simple_returns(prices, "ticker")
 
 
-def monthly_matrix(panel_df: DataFrame, members_df: DataFrame, sectors: Sequence[str] = SECTORS) -> DataFrame:
-    """Square correlation matrix of monthly returns over the months every series has."""
+def monthly_matrix(panel_df: DataFrame, members_df: DataFrame, sectors: Sequence[str] = SECTORS,
+                   mirror: bool = True) -> DataFrame:
+    """Correlation matrix of monthly returns over the months every series has.
+
+    Square, or without ``mirror`` only its upper half and diagonal.
+    """
     daily = daily_closes(panel_df, chosen_tickers(members_df, sectors))
     returns = complete_periods(monthly_returns(daily), "ticker")
-    m = correlation_matrix(returns, "ticker", keys=daily.select("ticker").distinct())
+    m = correlation_matrix(returns, "ticker", keys=daily.select("ticker").distinct(), mirror=mirror)
     return m.select(F.col("a").alias("ticker_a"), F.col("b").alias("ticker_b"), "corr",
                     F.col("n").cast("long").alias("n_months"))
 
@@ -116,9 +120,11 @@ def _label(r):
     return F.when(r < 0, F.concat(F.lit("-"), text)).otherwise(text)
 
 
-def monthly_return_network(spark: SparkSession, root: str, sectors: Sequence[str] = SECTORS) -> DataFrame:
-    """Weighted, coloured edge list of the monthly-return correlation network."""
-    return correlation_edges(return_correlation_matrix(spark, root, sectors))
+def monthly_return_network(spark: SparkSession, root: str, sectors: Sequence[str] = SECTORS,
+                           start: str = "2015-01-01", end: str = "2024-01-01") -> DataFrame:
+    """Weighted, coloured edge list of the monthly-return correlation network of ``start <= day < end``."""
+    days = panel(spark, root).where((F.col("ts") >= F.lit(start).cast("date")) & (F.col("ts") < F.lit(end).cast("date")))
+    return correlation_edges(monthly_matrix(days, members(spark, root), sectors, mirror=False))
 
 
 def node_strength(matrix: DataFrame, scale: float = 50.0) -> DataFrame:
@@ -157,8 +163,9 @@ FROM mx GROUP BY ticker_a
 """
 
 
-def yearly_log_network(panel_df: DataFrame, members_df: DataFrame, sectors: Sequence[str] = SECTORS) -> DataFrame:
-    """Correlation edges of yearly log returns over the years every series has, no filling."""
+def yearly_log_matrix(panel_df: DataFrame, members_df: DataFrame, sectors: Sequence[str] = SECTORS,
+                      mirror: bool = True) -> DataFrame:
+    """Correlation matrix of yearly log returns over the years every series has, no filling."""
     daily = daily_closes(panel_df, chosen_tickers(members_df, sectors))
     prices = period_last(daily, "ticker", "ts", "close", "year")
     returns = log_returns_consecutive(prices, "ticker", "year")
@@ -166,12 +173,23 @@ def yearly_log_network(panel_df: DataFrame, members_df: DataFrame, sectors: Sequ
     series = prices.select("ticker").distinct()
     grid = series.join(returns.select("ticker", "period", "ret"), "ticker", "left")
     kept = complete_periods(grid, "ticker")
-    m = correlation_matrix(kept, "ticker")
+    m = correlation_matrix(kept, "ticker", keys=series, mirror=mirror)
+    return m.select(F.col("a").alias("ticker_a"), F.col("b").alias("ticker_b"), "corr",
+                    F.col("n").cast("long").alias("n_years"))
+
+
+def yearly_log_network(panel_df: DataFrame, members_df: DataFrame, sectors: Sequence[str] = SECTORS) -> DataFrame:
+    """Edges of the yearly log-return matrix: one per pair with a defined, non-zero correlation."""
     r = F.col("corr")
-    return (m.where((F.col("a") < F.col("b")) & r.isNotNull() & (r != 0))
-            .select(F.col("a").alias("ticker_a"), F.col("b").alias("ticker_b"), "corr",
-                    F.abs(r).alias("weight"), F.when(r > 0, "red").otherwise("blue").alias("color"),
-                    F.col("n").cast("long").alias("n_years")))
+    return (yearly_log_matrix(panel_df, members_df, sectors, mirror=False)
+            .where((F.col("ticker_a") < F.col("ticker_b")) & r.isNotNull() & (r != 0))
+            .select("ticker_a", "ticker_b", "corr", F.abs(r).alias("weight"),
+                    F.when(r > 0, "red").otherwise("blue").alias("color"), "n_years"))
+
+
+def write_yearly_matrix(spark: SparkSession, root: str, path: str, sectors: Sequence[str] = SECTORS) -> None:
+    """Write the square yearly log-return correlation matrix as CSV, one row per ordered pair."""
+    csv_sink(yearly_log_matrix(panel(spark, root), members(spark, root), sectors), path)
 
 
 def yearly_log_return_network(spark: SparkSession, root: str, sectors: Sequence[str] = SECTORS) -> DataFrame:

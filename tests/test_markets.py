@@ -70,3 +70,13 @@ def test_blocked_pairing_does_not_change_the_matrix(spark):
     assert one.keys() == five.keys() and len(one) == 49
     for key, (n, r) in one.items():
         assert five[key][0] == n and (r is None and five[key][1] is None or five[key][1] == pytest.approx(r))
+
+
+def test_yearly_matrix_is_written_for_every_pair(spark, tmp_path):
+    mk.write_yearly_matrix(spark, data_dir("sf0.01"), str(tmp_path / "yearly"))
+    schema = "ticker_a string, ticker_b string, corr double, n_years long"
+    matrix = {(r[0], r[1]): r["corr"] for r in spark.read.option("header", True).schema(schema).csv(str(tmp_path / "yearly")).collect()}
+    tickers = {a for a, _ in matrix}
+    assert len(matrix) == len(tickers) ** 2 and all(matrix[a, b] == matrix[b, a] for a, b in matrix)
+    edges = mk.yearly_log_return_network(spark, data_dir("sf0.01")).collect()
+    assert edges and all(matrix[r["ticker_a"], r["ticker_b"]] == pytest.approx(r["corr"]) for r in edges)

@@ -105,3 +105,11 @@ def test_packed_totals_edge_tokens(spark):
                                "id int, a string, b string, c string, d string")
     got = {r["id"]: r["total_genomes"] for r in records.packed_totals(df, ["id"], ["a", "b", "c", "d"]).collect()}
     assert got == {1: 6, 2: None}
+
+
+def test_stacked_tables_keep_repeats_and_fill_missing_columns(spark):
+    from quarry.operators.tables import union_all
+    a = spark.createDataFrame([(1, "x"), (1, "x")], "id long, name string")
+    b = spark.createDataFrame([("y", 2.5)], "name string, score double")
+    got = sorted(map(tuple, union_all(a, b).collect()), key=str)
+    assert got == [(1, "x", None), (1, "x", None), (None, "y", 2.5)]
