@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from quarry.functions.money import MONEY
 from quarry.operators.ranking import global_rank
 
-# Curves with at most this many terms are broadcast to the readings.
-BROADCAST_TERMS = 1_000_000
-
 
 def basket_values(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Per basket: line count, exact value and the dearest item.
@@ -69,12 +66,10 @@ def curve_scores(readings: DataFrame, curves: DataFrame, kind: str, x: str) -> D
     """Add ``score``: the reading's type curve ``sum(coefficient * x^exponent)``.
 
     ``curves(<kind>, exponent, coefficient)``.  Terms are gathered per type and
-    joined to the readings, which are never shuffled when the terms are few; a
-    type without terms scores 0 and a NULL x scores NULL.
+    joined to the readings; Spark broadcasts them if their size in bytes allows.
+    A type without terms scores 0 and a NULL x scores NULL.
     """
     terms = curves.groupBy(kind).agg(F.collect_list(F.struct("exponent", "coefficient")).alias("_q_terms"))
-    if curves.count() <= BROADCAST_TERMS:
-        terms = F.broadcast(terms)
     poly = F.aggregate("_q_terms", F.lit(0.0),
                        lambda acc, t: acc + t["coefficient"] * F.pow(F.col(x), t["exponent"]))
     return (readings.join(terms, kind, "left")
