@@ -111,7 +111,9 @@ def test_large_group_of_near_copies_spans_several_blocks(spark, monkeypatch):
     assert 1 < len(set(group)) < 90
 
 
-def test_benchmark_passages_are_found_and_cut(spark):
+@pytest.mark.parametrize("most_words", [200_000, 1])  # all items in one automaton, and each in its own
+def test_benchmark_passages_are_found_and_cut(spark, monkeypatch, most_words):
+    monkeypatch.setattr(decontaminate, "MOST_WORDS", most_words)
     item = "One two, three four five six seven eight nine ten ELEVEN twelve"
     items = spark.createDataFrame([(2, item), (10, "short item"), (3, None), (None, "nobody knows")], "item_id long, text string")
     rows = [(1, f"before {item.lower()} after"), (2, "a Short-item b"), (3, "one two three four"), (4, None), (5, "x nobody knows")]
