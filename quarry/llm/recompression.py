@@ -7,8 +7,10 @@ Names are fingerprints of what they replace, so all tasks give the same name to
 the same piece without talking to each other, and equal passages are compressed
 alike except near their ends.
 
-Every symbol keeps the range of words its making depended on.  A window that
-holds this range entirely yields the same symbol wherever the window stands;
+Every symbol keeps the range of words its making depended on.  At the edge of a
+text this range reaches one place beyond it, since other words could follow
+there.  A window that holds the range entirely yields the same symbol wherever
+the window stands;
 the smallest such name is the window's anchor.  Anchors that several documents
 share point to possible long repeats, and those windows are verified by
 fingerprints of all their words.
@@ -34,6 +36,8 @@ class Symbols:
         self.name, self.row = names, row
         self.low = np.arange(len(names))
         self.high = self.low.copy()
+        rows = np.arange(row[-1] + 1 if len(row) else 0)
+        self.before, self.after = np.searchsorted(row, rows) - 1, np.searchsorted(row, rows, side="right")
 
     def _join(self, first: np.ndarray, name: np.ndarray, low: np.ndarray, high: np.ndarray) -> None:
         """Merge each stretch that begins at ``first`` into one symbol."""
@@ -42,13 +46,13 @@ class Symbols:
 
     def name_runs(self) -> None:
         n = len(self.name)
-        if n < 2:
+        if not n:
             return
         together = (self.row[1:] == self.row[:-1])
         same = together & (self.name[1:] == self.name[:-1])
-        low, high = self.low.copy(), self.high.copy()
-        low[1:] = np.where(together, self.low[:-1], self.low[1:])  # a run ends where a neighbour differs
-        high[:-1] = np.where(together, self.high[1:], self.high[:-1])
+        low, high = self.before[self.row], self.after[self.row]
+        low[1:] = np.where(together, self.low[:-1], low[1:])  # a run ends where a neighbour differs
+        high[:-1] = np.where(together, self.high[1:], high[:-1])
         first = np.flatnonzero(np.append(True, ~same))
         length = np.diff(np.append(first, n)).astype(np.uint64)
         name = self.name[first]

@@ -65,6 +65,18 @@ def test_repeats_match_a_direct_search(docs, unit):
     assert operator(docs.limit(0), batches=2).count() == 0
 
 
+def test_repeats_at_the_edge_of_a_text_are_found_in_other_batches(spark):
+    random.seed(11)
+    rows = [(1, "a " * 50), (2, "a " * 60)]
+    lost = {1: 0, 2: 60}
+    for i in range(10, 50, 2):
+        passage = " ".join(f"w{random.randrange(10**6)}" for _ in range(50))
+        rows += [(i, passage), (i + 1, f"before {passage} after")]
+        lost |= {i: 0, i + 1: 50}
+    got = recompression.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), batches=64)
+    assert {r["row"]["doc_id"]: r["n_removed"] for r in got.collect()} == lost
+
+
 def test_blind_tries_sort_like_python():
     strings = [bytes(random.choices(b"ab", k=12)) for _ in range(300)]
     ranks = suffix_sort.blind_trie_groups(strings)
