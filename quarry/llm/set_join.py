@@ -17,6 +17,7 @@ Sets that share an index entry are then compared as a whole, block by block.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -125,19 +126,39 @@ def _entries(tokens: np.ndarray, percent: int) -> np.ndarray:
     return np.unique(np.concatenate(entries))
 
 
+def _lengths(size: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many tokens of a set of each size are its prefix, and how many are probes."""
+    prefix = np.minimum(size - -(-percent * size // 100) + 1, size)
+    return prefix, np.minimum(2 * prefix, size)
+
+
+@lru_cache(maxsize=2**16)
+def least_shared(size: int, percent: int) -> int:
+    """How many probes a set of this size shares at least with the probes of any set linked with it.
+
+    Of two sets with ``common`` tokens, the first ones in both are found among
+    the probes of each, less the tokens that the other set lacks.
+    """
+    other = np.arange(-(-percent * size // 100), 100 * size // percent + 1)
+    common = -(-percent * (size + other) // (100 + percent))
+    possible = common <= np.minimum(size, other)
+    other, common = other[possible], common[possible]
+    own = _lengths(np.array([size]), percent)[1] - (size - common)
+    return max(1, int(np.minimum(own, _lengths(other, percent)[1] - (other - common)).min()))
+
+
 class Index:
     """What a batch of sets asks the index: ``name`` and the ``row`` that asks.
 
     ``entry`` marks index entries proper.  ``probe`` marks the tokens of a prefix
-    of twice the length; a linked set may lack so few of them that ``needed``
-    must be shared with some other set, which rules most sets out at once.
+    of twice the length; a linked set asks for at least ``needed`` of them too,
+    which rules most sets out at once.
     """
 
     def __init__(self, bounds: np.ndarray, tokens: np.ndarray, percent: int):
         size = np.diff(bounds)
-        prefix = np.minimum(size - -(-percent * size // 100) + 1, size)
-        probes = np.minimum(2 * prefix, size)
-        self.needed = np.maximum(probes - prefix + 1, 1)
+        prefix, probes = _lengths(size, percent)
+        self.needed = np.array([least_shared(n, percent) for n in size.tolist()], np.int64)
         last = tokens[np.maximum(bounds[:-1] + prefix - 1, 0)] if len(tokens) else np.zeros(len(size), np.uint64)
         plain = last >> np.uint64(NAME_BITS) == 0  # rare tokens only: no need for pairs
         names, rows = [mix(tokens[pieces(bounds[:-1], probes)])], [np.repeat(np.arange(len(size)), probes)]

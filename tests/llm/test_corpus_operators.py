@@ -103,6 +103,16 @@ def test_similar_groups_match_all_pairs(docs):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+@pytest.mark.parametrize("shingle, percent, words", [(4, 85, 9), (5, 80, 8)])
+def test_short_text_is_linked_with_one_of_a_word_more(spark, shingle, percent, words):
+    rows = []
+    for i in range(0, 60, 2):
+        text = [f"w{i}x{j}" for j in range(words + 1)]
+        rows += [(i, " ".join(text)), (i + 1, " ".join(text[:-1] if i % 4 else text[1:]))]
+    got = set_join.link_similar(spark.createDataFrame(rows, "doc_id long, text string"), shingle=shingle, percent=percent, batches=4)
+    assert {r["row"]["doc_id"]: r["component_id"] for r in got.collect()} == {i: i - i % 2 for i in range(60)}
+
+
 def test_large_group_of_near_copies_spans_several_blocks(spark, monkeypatch):
     monkeypatch.setattr(set_join, "BLOCK_SETS", 4)
     random.seed(8)
