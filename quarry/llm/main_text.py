@@ -4,7 +4,8 @@ Every page scores its containers by the running text they hold.  A container is
 named by the path of tags and classes that leads to it, digits left out, so
 pages made from one template share their paths.  The pages of a host vote, and
 each page is read again at the winning path; a page without that path falls
-back on its own best container.
+back on its own best container.  An article may spread its text over several
+containers, so the path is first widened to the whole article.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ SIDE_WORDS = frozenset(
     "breadcrumbs footer comment comments disqus respond share sharing social related recommended popup modal widget "
     "toolbar pagination pager".split())
 PAGE_TOP = frozenset(["header", "masthead", "topbar"])
+NEARLY_ALL = 0.9  # of a page's running text
 
 
 class Node:
@@ -115,15 +117,35 @@ def container_scores(html: str) -> dict[str, float]:
     return {path: score / total for path, score in scores.items()}
 
 
+def _below(node: Node, path: str) -> bool:
+    return node.path == path or node.path.startswith(path + ">")
+
+
+def widened(path: str, found: list[tuple[Node, str, int]]) -> str:
+    """The article or main element around ``path``, else the nearest container with nearly all running text."""
+    parts = path.split(">")
+    for tag in ("article", "main"):
+        for i, part in enumerate(parts):
+            if part.split(".")[0] == tag:
+                return ">".join(parts[:i + 1])
+    sizes = [(node, max(len(text.strip()) - linked, 0)) for node, text, linked in found]
+    total = sum(size for _, size in sizes)
+    while path and sum(size for node, size in sizes if _below(node, path)) < NEARLY_ALL * total:
+        path = path.rpartition(">")[0]
+    return path
+
+
 def text_at(html: str, path: str | None) -> str:
-    """The text of all blocks below ``path``, or below the page's best container if it has no such path."""
+    """The text of the article around ``path``, or around the page's best container if it has no such path."""
     found = list(blocks(html))
     for choice in (path, None):
         if choice is None:
             scores = container_scores(html)
             choice = min(scores, key=lambda p: (-scores[p], p), default="")
-        lines = [" ".join(unescape(text).split()) for node, text, _ in found
-                 if node.path == choice or node.path.startswith(choice + ">")]
+        if not any(text.strip() and _below(node, choice) for node, text, _ in found):
+            continue
+        choice = widened(choice, found)
+        lines = [" ".join(unescape(text).split()) for node, text, _ in found if _below(node, choice)]
         if any(lines):
             return "\n".join(line for line in lines if line)
     return ""

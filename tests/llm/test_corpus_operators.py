@@ -215,3 +215,12 @@ def test_main_text_leaves_out_what_surrounds_it(spark):
     got = {r["row"]["page_id"]: r["text"] for r in main_text.extract_text(
         spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert got == {1: "T & x\nOne two three\n4 < 5", 2: "", 3: "plain", 4: ""}
+
+
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_main_text_keeps_all_containers_of_an_article(around):
+    parts = ["Heading", "Lead.", "a" * 800, "b" * 400, "c" * 3000]
+    page = (f"<body><nav>menu</nav><{around}><h1>{parts[0]}</h1><p>{parts[1]}</p><div class='one'><p>{parts[2]}</p></div>"
+            f"<div class='two'><p>{parts[3]}</p></div><ul><li>{parts[4]}</li></ul></{around}><footer>end</footer></body>")
+    for path in (None, f">body>{around}>div.one"):
+        assert main_text.text_at(page, path) == "\n".join(parts)
