@@ -44,19 +44,24 @@ NEARLY_ALL = 0.9  # of a page's running text
 
 
 class Node:
-    """An open block element."""
+    """A block element; ``size`` is its running text.
 
-    __slots__ = ("tag", "path", "parent", "aside", "inner")
+    ``marked`` is 2 if its own tag tells of a side part or it is hidden, 1 if its names do or it is a form, else 0.
+    """
+
+    __slots__ = ("tag", "path", "parent", "marked", "inner", "size", "aside")
 
-    def __init__(self, tag: str, path: str, parent: Node | None, aside: bool, inner: bool):
-        self.tag, self.path, self.parent, self.aside, self.inner = tag, path, parent, aside, inner
+    def __init__(self, tag: str, path: str, parent: Node | None, marked: int, inner: bool):
+        self.tag, self.path, self.parent, self.marked, self.inner = tag, path, parent, marked, inner
+        self.size, self.aside = 0, False
 
 
-def blocks(html: str) -> Iterator[tuple[Node, str, int]]:
+def blocks(html: str) -> list[tuple[Node, str, int]]:
     """``(element, text, characters in links)`` of each block outside the side parts, in page order."""
-    node, text, linked, in_link, at = Node("", "", None, False, False), [], 0, False, 0
+    node, text, linked, in_link, at = Node("", "", None, 0, False), [], 0, False, 0
+    nodes, found_blocks = [node], []
     for found in TOKEN.finditer(html):
-        if found.start() > at and not node.aside:
+        if found.start() > at:
             text.append(html[at:found.start()])
             linked += in_link * (found.start() - at)
         at = found.end()
@@ -68,7 +73,7 @@ def blocks(html: str) -> Iterator[tuple[Node, str, int]]:
         if tag not in BLOCKS:
             continue
         if text:
-            yield node, "".join(text), linked
+            found_blocks.append((node, "".join(text), linked))
             text, linked = [], 0
         if found[2]:
             opened = node
@@ -78,10 +83,43 @@ def blocks(html: str) -> Iterator[tuple[Node, str, int]]:
                 node = opened.parent
         elif tag not in VOID:
             node = _opened(node, tag, found[4])
-    if at < len(html) and not node.aside:
+            nodes.append(node)
+    if at < len(html):
         text.append(html[at:])
     if text:
-        yield node, "".join(text), linked
+        found_blocks.append((node, "".join(text), linked))
+    for node, words, linked in found_blocks:
+        node.size += max(len(words.strip()) - linked, 0)
+    for node in reversed(nodes[1:]):
+        node.parent.size += node.size
+    for certain in (False, True):  # a page built of nothing but "widgets" is read by its tags alone
+        _set_aside(nodes, certain)
+        kept = [block for block in found_blocks if not block[0].aside]
+        if any(len(words.strip()) > linked for _, words, linked in kept):
+            break
+    return kept
+
+
+def _set_aside(nodes: list[Node], certain: bool) -> None:
+    """Decide which elements, in page order, lie in side parts.
+
+    A marked element is none if it holds the page's largest article (or main)
+    element, or most of that element's running text; on a page without either,
+    if it holds nearly all running text.  With ``certain``, forms and names mark nothing.
+    """
+    core = next((max(some, key=lambda n: n.size) for tag in ("article", "main")
+                 if (some := [n for n in nodes if n.tag == tag and n.size])), nodes[0])
+    most = core.size * (NEARLY_ALL if core is nodes[0] else 0.5)
+    around, node = set(), core
+    while node is not None:
+        around.add(node)
+        node = node.parent
+    within = {core}
+    for node in nodes[1:]:
+        if node.parent in within:
+            within.add(node)
+        marked = node.marked > certain
+        node.aside = node.parent.aside or marked and node not in around and not (node in within and node.size > most)
 
 
 def _opened(node: Node, tag: str, attributes: str) -> Node:
@@ -89,12 +127,14 @@ def _opened(node: Node, tag: str, attributes: str) -> Node:
         node = node.parent
     named = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in NAMES.finditer(attributes)} if attributes else {}
     words = set(re.split(r"[^a-z]+", " ".join(named.values()))) | {tag}
-    aside = (node.aside or tag in SIDE_TAGS or not words.isdisjoint(SIDE_WORDS)
-             or not node.inner and not words.isdisjoint(PAGE_TOP) or bool(attributes and HIDDEN.search(attributes)))
+    if tag in SIDE_TAGS and tag != "form" or attributes and HIDDEN.search(attributes):
+        marked = 2
+    else:
+        marked = int(tag == "form" or not words.isdisjoint(SIDE_WORDS) or not node.inner and not words.isdisjoint(PAGE_TOP))
     if tag in ("html", "body", "article", "main"):  # such a class on the page itself says nothing about its parts
-        aside = node.aside
+        marked = 0
     kind = ".".join([tag, *sorted(re.sub(r"\d+", "", named.get("class", "")).split())])
-    return Node(tag, f"{node.path}>{kind}", node, aside, node.inner or tag in ("article", "main"))
+    return Node(tag, f"{node.path}>{kind}", node, marked, node.inner or tag in ("article", "main"))
 
 
 def container_scores(html: str) -> dict[str, float]:

@@ -224,3 +224,18 @@ def test_main_text_keeps_all_containers_of_an_article(around):
             f"<div class='two'><p>{parts[3]}</p></div><ul><li>{parts[4]}</li></ul></{around}><footer>end</footer></body>")
     for path in (None, f">body>{around}>div.one"):
         assert main_text.text_at(page, path) == "\n".join(parts)
+
+
+@pytest.mark.parametrize("wrapper", ["form", "div class='layout has-sidebar'", "div class='elementor-widget'"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_main_text_is_found_inside_a_wrapper_that_looks_like_a_side_part(wrapper, inner):
+    text = "All that the page has to say. " * 9
+    page = (f"<body><nav><a href='/'>menu</a></nav><{wrapper}><{inner}><p>{text}</p><div class='comments'>me too</div></{inner}>"
+            f"</{wrapper.split()[0]}><footer>end</footer></body>")
+    assert main_text.text_at(page, None) == text.strip()
+    assert main_text.text_at("<body><div class='comments'>me too</div><article><p>x</p></article></body>", None) == "x"
+
+
+def test_main_text_of_a_page_built_of_widgets_is_kept():
+    widgets = "".join(f"<div class='elementor-widget'><p>{c * 300}</p></div>" for c in "abc")
+    assert main_text.text_at(f"<body><nav>menu</nav>{widgets}<footer>end</footer></body>", None) == "\n".join(c * 300 for c in "abc")
