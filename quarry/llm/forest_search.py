@@ -10,6 +10,8 @@ leaves are ranked exactly.
 
 Copies of one vector are stored once with the ids that can still be among the k
 nearest, so a vector that fills a third of the table takes one place in a leaf.
+Leaves grow with the table; a large one is dealt into blocks, each of which is
+ranked in a task of its own for all queries that visit the leaf.
 """
 
 from __future__ import annotations
@@ -21,7 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from quarry.llm.textarrays import pieces
+from quarry.llm.textarrays import mix, pieces
+from quarry.stored import stored
+
+BLOCK_MEMBERS, SLICE_QUERIES = 4096, 512  # about how many vectors of a leaf are multiplied with how many queries at once
 
 
 class Tree:
@@ -109,19 +114,37 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec
 
     # Among equal vectors only the k + 1 smallest ids can be anyone's k nearest.
     copies = Window.partitionBy("vector").orderBy("id")
-    distinct = (rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
-                .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
+    distinct = stored(rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1)
+                      .groupBy("vector").agg(F.sort_array(F.collect_list("id")).alias("ids")))
     picked = distinct.orderBy(F.xxhash64(F.lit(seed), F.col("ids")[0])).limit(sample).select("vector").toArrow()
     fitted = _matrix(picked.column("vector").combine_chunks())
     random = np.random.default_rng(seed)
     forest = vectors.sparkSession.sparkContext.broadcast([Tree(fitted, leaf_size, random) for _ in range(trees)])
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [np.zeros(tree.leaves, np.int64) for tree in forest.value]
+        for batch in batches:
+            matrix = _matrix(batch.column("vector"))
+            for tree, sizes in zip(forest.value, held):
+                sizes += np.bincount(tree.leaf_of(matrix), minlength=tree.leaves)
+        yield pa.record_batch({
+            "tree": pa.array(np.repeat(np.arange(len(held), dtype=np.int32), [len(h) for h in held])),
+            "leaf": pa.array(np.concatenate([np.arange(len(h)) for h in held])), "held": pa.array(np.concatenate(held))})
+
+    sizes = distinct.select("vector").mapInArrow(count, "tree int, leaf long, held long").groupBy("tree", "leaf").agg(F.sum("held").alias("held"))
+    blocks = [np.ones(tree.leaves, np.int64) for tree in forest.value]
+    for leaf in sizes.where(F.col("held") > BLOCK_MEMBERS).collect():
+        blocks[leaf["tree"]][leaf["leaf"]] = -(-leaf["held"] // BLOCK_MEMBERS)
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = _matrix(batch.column("vector"))
+            spread = mix(np.array([i[0].as_py() for i in batch.column("ids")], np.int64).view(np.uint64)) >> np.uint64(1)
             for t, tree in enumerate(forest.value):
+                leaf = tree.leaf_of(matrix)
                 yield pa.record_batch({
-                    "tree": pa.array(np.full(len(batch), t, np.int32)), "leaf": pa.array(tree.leaf_of(matrix)),
+                    "tree": pa.array(np.full(len(batch), t, np.int32)), "leaf": pa.array(leaf),
+                    "block": pa.array(spread.astype(np.int64) % blocks[t][leaf]),
                     "vector": batch.column("vector"), "ids": batch.column("ids")})
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,12 +153,15 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec
             found = [nearest_leaves(forest.value, q, visits) for q in matrix]
             row = np.repeat(np.arange(len(batch)), [len(f) for f in found])
             tree, leaf = np.array([x for f in found for x in f], np.int64).reshape(-1, 2).T
+            times = np.array([blocks[t][n] for t, n in zip(tree, leaf)], np.int64)  # once for each block of the leaf
+            row, tree, leaf = np.repeat(row, times), np.repeat(tree, times), np.repeat(leaf, times)
             yield pa.record_batch({
                 "tree": pa.array(tree.astype(np.int32)), "leaf": pa.array(leaf),
+                "block": pa.array(pieces(np.zeros(len(times), np.int64), times)),
                 "id": batch.column("id").take(pa.array(row)), "vector": batch.column("vector").take(pa.array(row))})
 
     def rank(queries: pa.Table, members: pa.Table) -> pa.Table:
-        """The k nearest members of one leaf for each query that visits it."""
+        """The k nearest members of one block of a leaf for each query that visits the leaf."""
         query, near, score = [], [], []
         if len(queries) and len(members):
             asked = _matrix(queries.column("vector").combine_chunks()).astype(np.float64)
@@ -143,10 +169,14 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec
             ids = members.column("ids").combine_chunks()
             first, count = ids.offsets.to_numpy()[:-1], np.diff(ids.offsets.to_numpy())
             flat = ids.values.to_numpy()
-            products = asked @ held.T
             most = min(k + 1, len(held))
-            least = np.partition(products, -most, axis=1)[:, -most, None]
-            q, m = np.nonzero(products >= least - 1e-9)  # ties included
+            best = []
+            for at in range(0, len(asked), SLICE_QUERIES):
+                products = asked[at:at + SLICE_QUERIES] @ held.T
+                least = np.partition(products, -most, axis=1)[:, -most, None]
+                q, m = np.nonzero(products >= least - 1e-9)  # ties included
+                best.append((q + at, m))
+            q, m = (np.concatenate(part) for part in zip(*best))
             exact = (asked[q] * held[m]).sum(axis=1)
             at, pair = pieces(first[m], count[m]), np.repeat(np.arange(len(m)), count[m])
             query, near, score = queries.column("id").to_numpy()[q[pair]], flat[at], exact[pair]
@@ -155,10 +185,10 @@ def search(vectors: DataFrame, is_query: Column, k: int = 20, vec_id: str = "vec
         return pa.table({"query_id": pa.array(query, pa.int64()), "vec_id": pa.array(near, pa.int64()),
                          "score": pa.array(score, pa.float64())})
 
-    members = distinct.mapInArrow(place, "tree int, leaf long, vector array<float>, ids array<bigint>")
+    members = distinct.mapInArrow(place, "tree int, leaf long, block long, vector array<float>, ids array<bigint>")
     asked = (rows.withColumnRenamed("id", vec_id).where(is_query).withColumnRenamed(vec_id, "id")
-             .mapInArrow(visit, "tree int, leaf long, id long, vector array<float>"))
-    near = (asked.groupBy("tree", "leaf").cogroup(members.groupBy("tree", "leaf"))
+             .mapInArrow(visit, "tree int, leaf long, block long, id long, vector array<float>"))
+    near = (asked.groupBy("tree", "leaf", "block").cogroup(members.groupBy("tree", "leaf", "block"))
             .applyInArrow(rank, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

@@ -208,6 +208,19 @@ def test_neighbours_match_brute_force(spark):
     assert len(got) == 100 and hits >= 90
 
 
+def test_large_leaves_are_ranked_in_blocks_without_loss(spark, monkeypatch):
+    vectors = np.random.default_rng(4).normal(size=(600, 8)).astype(np.float32)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    monkeypatch.setattr(forest_search, "BLOCK_MEMBERS", 40)
+    monkeypatch.setattr(forest_search, "SLICE_QUERIES", 7)
+    got = forest_search.search(df, F.col("vec_id") % 20 == 0, k=5, trees=2, sample=100, leaf_size=50, visits=99).collect()
+    expected = set()
+    for q in range(0, 600, 20):
+        score = (vectors.astype(float) * vectors[q].astype(float)).sum(axis=1)
+        expected |= {(q, rank + 1, int(i)) for rank, i in enumerate([i for i in np.argsort(-score) if i != q][:5])}
+    assert {(r["query_id"], r["rank"], r["vec_id"]) for r in got} == expected
+
+
 def test_main_text_leaves_out_what_surrounds_it(spark):
     page = ("<html><head><title>t</title><script>var a='</p>'</script></head><body><nav>menu</nav><div class='cookie-notice'>"
             "ok?</div><article><h1>T &amp; x</h1><p>One\n two<br>three<p>4 &lt; 5</p></article><footer>end</footer></body>")
