@@ -13,12 +13,14 @@ keeping each step proportional to the frontier instead of the visited set.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import global_rank
 from quarry.session import checkpointed as _checkpoint
+from quarry.stored import discard, stored
 
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst",
@@ -168,3 +170,56 @@ def nodes_of_matching_edges(edges: DataFrame, prop: str, values: Sequence[str],
     matched = edges.where(F.col(prop).isin(list(values)))
     return matched.select(F.explode(F.array(F.col(src), F.col(dst))).alias("node")).distinct()
 
+
+def shortest_distances(edges: DataFrame, source: str, length: str, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, distance)``: the least total ``length`` from ``source`` to every node it is joined to.
+
+    Each round only the nodes that the last one improved offer their neighbours a
+    way; the loop ends when no offer is shorter.  A way of many short edges may
+    replace one of few long ones at any time.  Edges whose length is NULL, not
+    finite or negative are left out.  Parallel edges count as the shortest one.
+    """
+    usable = edges.where((F.col(length) >= 0) & (F.col(length) < float("inf"))).select(
+        F.col(src).alias("src"), F.col(dst).alias("dst"), F.col(length).cast("double").alias("length"))
+    both = undirected_edges(usable.groupBy("src", "dst").agg(F.min("length").alias("edge_order")), order="edge_order")
+    ways = stored(both.groupBy("node", "nbr").agg(F.min("edge_order").alias("length")))
+    best = stored(ways.where(F.col("node") == source).select("node").distinct()
+                  .select("node", F.lit(0.0).alias("distance"), F.lit(True).alias("improved")))
+    while not best.where("improved").isEmpty():
+        offers = (best.where("improved").join(ways, "node").groupBy(F.col("nbr").alias("node"))
+                  .agg(F.min(F.col("distance") + F.col("length")).alias("offer")))
+        last, best = best, stored(best.join(offers, "node", "full_outer").select(
+            "node", F.least("distance", "offer").alias("distance"),
+            F.coalesce(F.col("offer") < F.coalesce("distance", F.lit(float("inf"))), F.lit(False)).alias("improved")))
+        discard(last)
+    discard(ways)
+    return best.select("node", "distance")
+
+
+def spanning_forest(links: DataFrame, order: Sequence[Column], a: str = "a", b: str = "b") -> DataFrame:
+    """The links that join everything the network joins, without a cycle, the first ones in ``order``.
+
+    ``order`` must rank all links, without ties.  Every part of the network, at
+    first every node, picks its first link to another part; parts joined by a
+    pick merge.  Each round at least halves the parts that still have links, and
+    of the links between two parts only the first lives on.
+    """
+    rank = F.struct(*order)
+    left = stored(links.where(F.col(a) != F.col(b)).select(
+        F.col(a).alias("part_a"), F.col(b).alias("part_b"), rank.alias("rank"), F.struct(*links.columns).alias("link")))
+    forest = []
+    while not left.isEmpty():
+        first = F.min(F.struct("rank", "part_a", "part_b", "link")).alias("pick")
+        picks = stored(left.withColumn("part", F.explode(F.array("part_a", "part_b")))
+                       .groupBy("part").agg(first).select("pick.*").distinct())
+        forest.append(picks.select("link.*"))
+        parts = connected_components(picks, "part_a", "part_b")
+        apart = left
+        for end in ("part_a", "part_b"):
+            apart = apart.join(parts.select(F.col("node").alias(end), F.col("component").alias(f"new_{end}")), end)
+        apart = apart.where("new_part_a <> new_part_b").select(
+            F.least("new_part_a", "new_part_b").alias("part_a"), F.greatest("new_part_a", "new_part_b").alias("part_b"), "rank", "link")
+        last, left = left, stored(apart.groupBy("part_a", "part_b").agg(F.min(F.struct("rank", "link")).alias("best"))
+                                  .select("part_a", "part_b", "best.rank", "best.link"))
+        discard(last)
+    return reduce(DataFrame.unionByName, forest, links.limit(0))

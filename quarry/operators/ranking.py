@@ -19,24 +19,29 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.session import checkpointed
+from quarry.stored import stored
 
 _ID = "_q_rank_id"
 _PART = "_q_rank_part"
 _OFFSET = "_q_rank_offset"
 _COUNT = "_q_rank_count"
-# Group tables up to this many rows are broadcast back to the rows; larger
-# ones use a shuffle join, where adaptive execution splits a hot group.
-MAX_GROUPS_BROADCAST = 2_000_000
+_SUM = "_q_rank_sum"
+
+
+def _in_order(df: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """The rows range-partitioned by ``order``, with their partition and a growing id.
+
+    They are read twice (partition totals, then the rows) and must be the same
+    rows in the same partitions both times, so they are checkpointed once;
+    recomputing the range partitioning could move rows.
+    """
+    return checkpointed(df.orderBy(*order).withColumn(_ID, F.monotonically_increasing_id())
+                        .withColumn(_PART, F.shiftright(F.col(_ID), 33)))
 
 
 def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: the 1-based position of each row in ``order``, gap-free."""
-    # The numbered rows are read twice (partition sizes, then the ranks) and
-    # must be the same rows in the same partitions both times, so they are
-    # checkpointed once; recomputing the range partitioning could move rows.
-    ordered = checkpointed(df.orderBy(*order)
-                           .withColumn(_ID, F.monotonically_increasing_id())
-                           .withColumn(_PART, F.shiftright(F.col(_ID), 33)))
+    ordered = _in_order(df, order)
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT))
                .select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET)))
@@ -46,6 +51,26 @@ def global_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank")
             .drop(_ID, _PART, _OFFSET))
 
 
+def running_total(df: DataFrame, order: Sequence[Column], value: str, total_col: str = "running_total",
+                  rank_col: str = "rank") -> DataFrame:
+    """Add each row's position in ``order`` and the sum of ``value`` up to and including it.
+
+    Rows are summed within their range partition, in a window per partition, and
+    the total of the partitions before it is added.  NULL values add nothing.
+    ``order`` must be total: tied rows may come in any order.
+    """
+    ordered = _in_order(df, order)
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (ordered.groupBy(_PART).agg(F.count(F.lit(1)).alias(_COUNT), F.sum(value).alias(_SUM))
+               .select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET), F.sum(_SUM).over(before).alias(_SUM)))
+    within = Window.partitionBy(_PART).orderBy(_ID).rowsBetween(Window.unboundedPreceding, 0)
+    local = F.col(_ID) - F.shiftleft(F.col(_PART), 33)
+    zero = F.lit(0).cast(df.schema[value].dataType)
+    return (ordered.withColumn(total_col, F.coalesce(F.sum(value).over(within), zero)).join(F.broadcast(offsets), _PART)
+            .withColumn(total_col, F.col(total_col) + F.coalesce(_SUM, zero))
+            .withColumn(rank_col, (local + F.col(_OFFSET) + 1).cast("long")).drop(_ID, _PART, _OFFSET, _SUM))
+
+
 def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Column],
                        rank_col: str = "rank") -> DataFrame:
     """Add ``rank_col``: the 1-based position of each row within its group.
@@ -53,8 +78,8 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Col
     Works for groups of any size: one hot group is spread over many range
     partitions instead of landing in one window task.  A group's rank is its
     global position minus the global position of its first row; the per-group
-    minimum is a partial (map-side) aggregate, joined back by broadcast when
-    the number of groups is proven small.
+    minimum is a partial (map-side) aggregate, stored and joined back, by
+    broadcast if its size in bytes allows.
     """
     tmp = "_q_group_pos"
     first = "_q_group_first"
@@ -62,9 +87,7 @@ def rank_within_groups(df: DataFrame, groups: Sequence[str], order: Sequence[Col
     firsts = ranked.groupBy(*groups).agg(F.min(tmp).alias(first))
     keys = [f"_q_k{i}" for i in range(len(groups))]
     firsts = firsts.select(*[F.col(g).alias(k) for g, k in zip(groups, keys)], first)
-    firsts = checkpointed(firsts)
-    if firsts.count() <= MAX_GROUPS_BROADCAST:
-        firsts = F.broadcast(firsts)
+    firsts = stored(firsts)
     cond = [ranked[g].eqNullSafe(firsts[k]) for g, k in zip(groups, keys)]
     joined = ranked.join(firsts, cond, "inner")
     return (joined.withColumn(rank_col, (F.col(tmp) - F.col(first) + 1).cast("long"))

@@ -394,3 +394,21 @@ SELECT split_part(token, '@', 1) AS "user", count(*) AS occurrences,
        count(DISTINCT (file_name, line_no)) AS n_lines
 FROM t WHERE token LIKE '%@%' GROUP BY 1
 """
+
+
+def word_index(lines: DataFrame) -> DataFrame:
+    """Every word with the files that hold it: occurrences in the file and the first line that has it."""
+    words = distinct_lines(lines).select("file_name", "line_no", F.explode(tokens(F.col("value"), CLASSIC_SEPARATORS)).alias("word"))
+    return words.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("count"), F.min("line_no").alias("first_line_no"))
+
+
+def word_index_files(spark: SparkSession, root: str) -> DataFrame:
+    """Index of the whole corpus by word and file."""
+    return word_index(corpus(spark, root))
+
+
+WORD_INDEX_SQL = r"""
+WITH l AS (SELECT DISTINCT ON (file_name, line_no) * FROM corpus_lines),
+w AS (SELECT file_name, line_no, unnest(string_split_regex(value, '[ \t\n\r\f]+')) AS word FROM l)
+SELECT word, file_name, count(*) AS count, min(line_no) AS first_line_no FROM w WHERE word <> '' GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
@@ -47,3 +47,35 @@ SELECT service_date, count(DISTINCT system) AS systems, CAST(sum(bus) AS BIGINT)
 FROM (SELECT DISTINCT system, service_date, bus, rail_boardings FROM ridership WHERE day_type IN ('U', 'u'))
 GROUP BY service_date
 """
+
+
+def weekday_boardings(df: DataFrame, year: int = 2024) -> DataFrame:
+    """Boardings per transit system and weekday (1 for Monday) of one year, and how often buses beat rail.
+
+    Rows delivered twice count once.  Weekdays without any bus figure have no rank.
+    """
+    start, end = F.make_date(F.lit(year), F.lit(1), F.lit(1)), F.make_date(F.lit(year + 1), F.lit(1), F.lit(1))
+    days = df.where((F.col("service_date") >= start) & (F.col("service_date") < end)).dropDuplicates(["system", "service_date"])
+    both = F.col("bus").isNotNull() & F.col("rail_boardings").isNotNull()
+    totals = days.groupBy("system", (F.weekday("service_date") + 1).alias("weekday")).agg(
+        F.sum("bus").alias("bus_total"), F.sum("rail_boardings").alias("rail_total"), F.count_if(both).alias("days_compared"),
+        F.count_if(both & (F.col("bus") > F.col("rail_boardings"))).alias("days_bus_ahead"))
+    rank = F.rank().over(Window.partitionBy("system").orderBy(F.desc_nulls_last("bus_total")))
+    return totals.withColumn("bus_rank", F.when(F.col("bus_total").isNotNull(), rank))
+
+
+def ridership_weekday_report(spark: SparkSession, root: str, year: int = 2024) -> DataFrame:
+    """The weekdays of every transit system, ranked by bus boardings."""
+    return weekday_boardings(read_table(spark, root, "ridership"), year)
+
+
+RIDERSHIP_WEEKDAY_SQL = r"""
+WITH d AS (SELECT DISTINCT ON (system, service_date) * FROM ridership WHERE year(service_date) = 2024),
+t AS (SELECT system, CAST(isodow(service_date) AS INTEGER) AS weekday, CAST(sum(bus) AS BIGINT) AS bus_total,
+             CAST(sum(rail_boardings) AS BIGINT) AS rail_total,
+             count(*) FILTER (WHERE bus IS NOT NULL AND rail_boardings IS NOT NULL) AS days_compared,
+             count(*) FILTER (WHERE bus > rail_boardings) AS days_bus_ahead
+      FROM d GROUP BY ALL)
+SELECT *, CASE WHEN bus_total IS NOT NULL THEN CAST(rank() OVER (PARTITION BY system ORDER BY bus_total DESC NULLS LAST) AS INTEGER) END AS bus_rank
+FROM t
+"""

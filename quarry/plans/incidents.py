@@ -8,7 +8,7 @@ the exploded tags, so no per-incident list is ever gathered in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.tags import split_tags, tag_code, tag_codes, tag_label
@@ -205,3 +205,31 @@ INCIDENT_CODE_COUNTS_SQL = "WITH " + _TAGS_SQL + r"""
 SELECT CAST(incident_date AS DATE) AS incident_day, code, count(DISTINCT incident_id) AS incidents
 FROM ct GROUP BY ALL
 """
+
+
+def hotspots(df: DataFrame, cells_per_degree: int = 4) -> DataFrame:
+    """Incidents inside the map box per category code and map cell, ranked within the code.
+
+    A cell is named by its south-west corner.  An incident counts once per code,
+    whatever its number of tags.
+    """
+    def corner(degrees: str):
+        return F.floor(F.col(degrees) * cells_per_degree) / F.lit(float(cells_per_degree))
+
+    tagged = in_box(df).select(corner("latitude").alias("south"), corner("longitude").alias("west"),
+                               F.explode(F.array_distinct(tag_codes(F.col("category")))).alias("code"))
+    counts = tagged.groupBy("code", "south", "west").agg(F.count(F.lit(1)).alias("incidents"))
+    return counts.withColumn("cell_rank", F.rank().over(Window.partitionBy("code").orderBy(F.desc("incidents"))))
+
+
+def incident_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """Where each kind of incident piles up, by quarter degree."""
+    return hotspots(incidents(spark, root))
+
+
+INCIDENT_HOTSPOTS_SQL = "WITH " + _TAGS_SQL + r""",
+c AS (SELECT DISTINCT incident_id, regexp_replace(split_part(tag, '.', 1), '^\s+|\s+$', '', 'g') AS code FROM bt WHERE tag <> ''),
+n AS (SELECT code, floor(latitude * 4) / 4 AS south, floor(longitude * 4) / 4 AS west, count(*) AS incidents
+      FROM c JOIN box USING (incident_id) GROUP BY ALL)
+SELECT *, CAST(rank() OVER (PARTITION BY code ORDER BY incidents DESC) AS INTEGER) AS cell_rank FROM n
+"""

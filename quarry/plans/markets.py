@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.graph import spanning_forest
 from quarry.operators.timeseries import (
     complete_calendar,
     complete_periods,
@@ -115,16 +116,36 @@ def correlation_edges(matrix: DataFrame, a: str = "ticker_a", b: str = "ticker_b
 
 
 def _label(r):
-    """r rounded half to even to 2 places, as text; a negative r keeps its sign ('-0.00')."""
-    text = F.format_string("%.2f", F.abs(F.bround(r, 2)))
+    """r rounded half to even to 2 places, at least one of them shown ('0.3'); a negative r keeps its sign ('-0.0')."""
+    text = F.regexp_replace(F.format_string("%.2f", F.abs(F.bround(r, 2))), "0\\z", "")
     return F.when(r < 0, F.concat(F.lit("-"), text)).otherwise(text)
 
 
+def network_matrix(spark: SparkSession, root: str, sectors: Sequence[str] = SECTORS, start: str = "2015-01-01",
+                   end: str = "2024-01-01", mirror: bool = True) -> DataFrame:
+    """Monthly-return correlations of ``start <= day < end``; only these days are read."""
+    days = panel(spark, root).where((F.col("ts") >= F.lit(start).cast("date")) & (F.col("ts") < F.lit(end).cast("date")))
+    return monthly_matrix(days, members(spark, root), sectors, mirror=mirror)
+
+
 def monthly_return_network(spark: SparkSession, root: str, sectors: Sequence[str] = SECTORS,
                            start: str = "2015-01-01", end: str = "2024-01-01") -> DataFrame:
     """Weighted, coloured edge list of the monthly-return correlation network of ``start <= day < end``."""
-    days = panel(spark, root).where((F.col("ts") >= F.lit(start).cast("date")) & (F.col("ts") < F.lit(end).cast("date")))
-    return correlation_edges(monthly_matrix(days, members(spark, root), sectors, mirror=False))
+    return correlation_edges(network_matrix(spark, root, sectors, start, end, mirror=False))
+
+
+def backbone(edges: DataFrame) -> DataFrame:
+    """The strongest links that hold a network together: its strongest spanning forest.
+
+    Weights equal to 9 decimals tie; ties go to the link whose names come first.
+    """
+    order = [-F.round("weight", 9), F.col("ticker_a"), F.col("ticker_b")]
+    return spanning_forest(edges.select("ticker_a", "ticker_b", "weight", "color"), order, "ticker_a", "ticker_b")
+
+
+def return_network_backbone(spark: SparkSession, root: str, sectors: Sequence[str] = SECTORS) -> DataFrame:
+    """The monthly-return network of all months, thinned to its strongest spanning forest."""
+    return backbone(correlation_edges(monthly_matrix(panel(spark, root), members(spark, root), sectors, mirror=False)))
 
 
 def node_strength(matrix: DataFrame, scale: float = 50.0) -> DataFrame:
@@ -138,13 +159,14 @@ def sector_node_strength(spark: SparkSession, root: str, sectors: Sequence[str]
     return node_strength(return_correlation_matrix(spark, root, sectors))
 
 
-def write_network(spark: SparkSession, root: str, out: str, sectors: Sequence[str] = SECTORS) -> None:
-    """Run the whole network job and write the matrix, node strengths and edges as CSV.
+def write_network(spark: SparkSession, root: str, out: str, sectors: Sequence[str] = SECTORS,
+                  start: str = "2015-01-01", end: str = "2024-01-01") -> None:
+    """Run the whole network job over ``start <= day < end`` and write the matrix, node strengths and edges as CSV.
 
     The matrix is written once and read back, so the three outputs share one
     computation of the correlations.
     """
-    csv_sink(return_correlation_matrix(spark, root, sectors), f"{out}/matrix")
+    csv_sink(network_matrix(spark, root, sectors, start, end), f"{out}/matrix")
     matrix = spark.read.option("header", True).schema(
         "ticker_a string, ticker_b string, corr double, n_months long").csv(f"{out}/matrix")
     csv_sink(node_strength(matrix), f"{out}/strength")
@@ -153,7 +175,7 @@ def write_network(spark: SparkSession, root: str, out: str, sectors: Sequence[st
 
 MONTHLY_RETURN_NETWORK_SQL = "WITH " + _MONTHLY_SQL + r"""
 SELECT ticker_a, ticker_b, abs(corr) AS weight, CASE WHEN corr > 0 THEN 'red' ELSE 'blue' END AS color,
-       printf('%.2f', round_even(corr, 2)) AS label
+       CASE WHEN corr < 0 THEN '-' ELSE '' END || regexp_replace(printf('%.2f', abs(round_even(corr, 2))), '0$', '') AS label
 FROM mx WHERE ticker_a < ticker_b AND corr IS NOT NULL AND corr <> 0 AND NOT isnan(corr)
 """
 
@@ -213,6 +235,40 @@ FROM mx WHERE ticker_a < ticker_b AND corr IS NOT NULL AND corr <> 0 AND NOT isn
 """
 
 
+def correlation_report(panel_df: DataFrame, members_df: DataFrame, sectors: Sequence[str] = SECTORS) -> DataFrame:
+    """The monthly and the yearly correlation matrix of the same series, stacked."""
+    monthly = monthly_matrix(panel_df, members_df, sectors).withColumnRenamed("n_months", "n_periods")
+    yearly = yearly_log_matrix(panel_df, members_df, sectors).withColumnRenamed("n_years", "n_periods")
+    columns = ["ticker_a", "ticker_b", "corr", "n_periods"]
+    return monthly.select(F.lit("monthly").alias("period"), *columns).unionByName(yearly.select(F.lit("yearly").alias("period"), *columns))
+
+
+def write_correlation_report(spark: SparkSession, root: str, out: str, sectors: Sequence[str] = SECTORS) -> None:
+    """Write both matrices as CSV, each in a folder of its own."""
+    report = correlation_report(panel(spark, root), members(spark, root), sectors)
+    for period in ("monthly", "yearly"):
+        csv_sink(report.where(F.col("period") == period).drop("period"), f"{out}/{period}")
+
+
+def stock_correlation_report(spark: SparkSession, root: str, sectors: Sequence[str] = SECTORS) -> DataFrame:
+    """Monthly and yearly return correlations of every pair of chosen stocks."""
+    return correlation_report(panel(spark, root), members(spark, root), sectors)
+
+
+STOCK_CORRELATION_REPORT_SQL = "WITH " + _MONTHLY_SQL + r""",
+y AS (SELECT ticker, year(ts) AS yr, arg_max(close, ts) AS price FROM d GROUP BY ALL),
+yr AS (SELECT a.ticker, a.yr, ln(a.price / p.price) AS ret FROM y a JOIN y p ON a.ticker = p.ticker AND p.yr = a.yr - 1),
+ykeep AS (SELECT yr FROM yr WHERE ret IS NOT NULL GROUP BY yr HAVING count(*) = (SELECT count(DISTINCT ticker) FROM y)),
+yrr AS (SELECT * FROM yr WHERE yr IN (SELECT yr FROM ykeep)),
+ymx AS (SELECT a.ticker AS ticker_a, b.ticker AS ticker_b,
+               covar_samp(a.ret, b.ret) / nullif(stddev_samp(a.ret) * stddev_samp(b.ret), 0) AS corr, count(*) AS n
+        FROM yrr a JOIN yrr b ON a.yr = b.yr GROUP BY ALL),
+k AS (SELECT a.ticker AS ticker_a, b.ticker AS ticker_b FROM (SELECT DISTINCT ticker FROM d) a, (SELECT DISTINCT ticker FROM d) b)
+SELECT 'monthly' AS period, ticker_a, ticker_b, corr, coalesce(n_months, 0) AS n_periods FROM k LEFT JOIN mx USING (ticker_a, ticker_b)
+UNION ALL SELECT 'yearly', ticker_a, ticker_b, corr, coalesce(n, 0) FROM k LEFT JOIN ymx USING (ticker_a, ticker_b)
+"""
+
+
 def sector_pairs(members_df: DataFrame, series: DataFrame) -> DataFrame:
     """``(group, a, b)``: distinct pairs a < b of priced tickers within each sector."""
     m = members_df.select("sector", "ticker").distinct().join(series, "ticker", "left_semi")

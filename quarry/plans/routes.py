@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import graph
+from quarry.operators.joins import join_summary
 from quarry.sources.tables import read_table
+from quarry.stored import stored
 
 # The twelve hub codes of the network, the default sources and seeds.
 HUBS = ("QRX", "ZEL", "MOV", "TAK", "BIR", "FEN", "HUV", "JOP", "KAZ", "LUD", "WEX", "YOQ")
@@ -80,3 +82,22 @@ ROUTES_BY_KIND_SQL = r"""
 SELECT src AS node FROM routes WHERE kind IN ('direct')
 UNION SELECT dst FROM routes WHERE kind IN ('direct')
 """
+
+
+def route_shortest_distance(spark: SparkSession, root: str, source: str = "QRX") -> DataFrame:
+    """Least total distance from ``source`` to every node that routes join it to."""
+    return graph.shortest_distances(routes(spark, root), source, "distance_km").withColumnRenamed("distance", "distance_km")
+
+
+def route_components(spark: SparkSession, root: str) -> DataFrame:
+    """The island of every node, named after its smallest node, and the island's size."""
+    islands = stored(graph.connected_components(routes(spark, root)).withColumnRenamed("component", "island"))
+    return join_summary(islands, islands.groupBy("island").agg(F.count(F.lit(1)).alias("island_size")), "island").select(
+        "node", "island", "island_size")
+
+
+ROUTE_COMPONENTS_SQL = r"""
+WITH RECURSIVE e AS (SELECT src AS a, dst AS b FROM routes UNION SELECT dst, src FROM routes),
+r(node, other) AS (SELECT DISTINCT a, a FROM e UNION SELECT r.node, e.b FROM r JOIN e ON e.a = r.other)
+SELECT node, min(other) AS island, count(*) AS island_size FROM r GROUP BY node
+"""

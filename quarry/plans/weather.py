@@ -307,3 +307,49 @@ def approx_median(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
 def station_tmax_median_approx(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median of daily maximum temperature per station."""
     return approx_median(readings(spark, root))
+
+
+def monthly_normals(df: DataFrame) -> DataFrame:
+    """Mean daily maximum and minimum per station and calendar month, every reading of all years weighing the same."""
+    return df.groupBy("station", F.month("obs_date").alias("month")).agg(
+        F.avg("tmax").alias("mean_tmax"), F.avg("tmin").alias("mean_tmin"))
+
+
+def station_monthly_normals(spark: SparkSession, root: str) -> DataFrame:
+    """Long-term monthly means of every station."""
+    return monthly_normals(readings(spark, root))
+
+
+STATION_MONTHLY_NORMALS_SQL = r"""
+SELECT station, CAST(month(obs_date) AS INTEGER) AS month, avg(tmax) AS mean_tmax, avg(tmin) AS mean_tmin
+FROM weather_daily GROUP BY ALL
+"""
+
+
+def monthly_anomalies(df: DataFrame) -> DataFrame:
+    """How far each month's mean maximum lies above the station's mean for that calendar month.
+
+    Readings are summed once per station, year and month; the normals come from
+    those sums, in a window that holds one row per year.
+    """
+    months = (df.where(F.col("tmax").isNotNull())
+              .groupBy("station", F.year("obs_date").alias("year"), F.month("obs_date").alias("month"))
+              .agg(F.count(F.lit(1)).alias("n_readings"), F.sum("tmax").alias("_q_sum")))
+    years = Window.partitionBy("station", "month")
+    return (months.withColumn("mean_tmax", F.col("_q_sum") / F.col("n_readings"))
+            .withColumn("normal_tmax", F.sum("_q_sum").over(years) / F.sum("n_readings").over(years))
+            .withColumn("anomaly", F.col("mean_tmax") - F.col("normal_tmax")).drop("_q_sum"))
+
+
+def station_monthly_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Each month's departure from the station's long-term normal."""
+    return monthly_anomalies(readings(spark, root))
+
+
+STATION_MONTHLY_ANOMALIES_SQL = r"""
+WITH r AS (SELECT station, CAST(year(obs_date) AS INTEGER) AS year, CAST(month(obs_date) AS INTEGER) AS month, tmax
+           FROM weather_daily WHERE tmax IS NOT NULL),
+n AS (SELECT station, month, avg(tmax) AS normal_tmax FROM r GROUP BY ALL),
+m AS (SELECT station, year, month, count(*) AS n_readings, avg(tmax) AS mean_tmax FROM r GROUP BY ALL)
+SELECT m.*, normal_tmax, mean_tmax - normal_tmax AS anomaly FROM m JOIN n USING (station, month)
+"""

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.session import checkpoint_dir
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # where the tables of this run lie
+
 
 def new_folder(spark: SparkSession) -> str:
     """A fresh folder below the checkpoint folder, removed when this process ends."""
@@ -29,8 +32,19 @@ def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as a Parquet table in the shared folder and read it back.
 
     Cuts the lineage like a checkpoint, in compressed columns, and later readers
-    load only the columns they need.
+    load only the columns they need.  The table stays until this process ends or
+    :func:`discard` removes it.
     """
     path = new_folder(df.sparkSession)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that :func:`stored` returned, once nothing reads them any more."""
+    for table in tables:
+        path = _FOLDERS.pop(table, None)
+        if path:
+            _remove(table.sparkSession, path)

@@ -22,6 +22,7 @@ SCALES = ["sf0.01", "odd"]
     (corpus.repeated_lines, corpus.REPEATED_LINES_SQL),
     (corpus.line_word_slices, corpus.LINE_WORD_SLICES_SQL),
     (corpus.email_user_names, corpus.EMAIL_USER_NAMES_SQL),
+    (corpus.word_index_files, corpus.WORD_INDEX_SQL),
 ])
 def test_matches_sql(spark, scale, job, sql):
     assert_matches_sql(job(spark, data_dir(scale)), sql, scale)

@@ -18,6 +18,7 @@ from quarry.plans import incidents as inc
     (inc.incident_counts_by_code, inc.INCIDENT_COUNTS_BY_CODE_SQL),
     (inc.incident_verified_share, inc.INCIDENT_VERIFIED_SHARE_SQL),
     (inc.incident_report_delay, inc.INCIDENT_REPORT_DELAY_SQL),
+    (inc.incident_hotspots, inc.INCIDENT_HOTSPOTS_SQL),
 ])
 def test_matches_sql(spark, scale, job, sql):
     assert_matches_sql(job(spark, data_dir(scale)), sql, scale)

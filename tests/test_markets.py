@@ -22,6 +22,7 @@ from quarry.plans import markets as mk
     (mk.yearly_log_return_network, mk.YEARLY_LOG_RETURN_NETWORK_SQL),
     (mk.within_sector_correlation, mk.WITHIN_SECTOR_CORRELATION_SQL),
     (mk.price_window_scan, mk.PRICE_WINDOW_SCAN_SQL),
+    (mk.stock_correlation_report, mk.STOCK_CORRELATION_REPORT_SQL),
 ])
 def test_matches_sql(spark, scale, job, sql):
     assert_matches_sql(job(spark, data_dir(scale)), sql, scale)
@@ -80,3 +81,36 @@ def test_yearly_matrix_is_written_for_every_pair(spark, tmp_path):
     assert len(matrix) == len(tickers) ** 2 and all(matrix[a, b] == matrix[b, a] for a, b in matrix)
     edges = mk.yearly_log_return_network(spark, data_dir("sf0.01")).collect()
     assert edges and all(matrix[r["ticker_a"], r["ticker_b"]] == pytest.approx(r["corr"]) for r in edges)
+
+
+def test_edge_labels_drop_trailing_zeros(spark):
+    values = {0.3: "0.3", 1.0: "1.0", -0.001: "-0.0", -0.354: "-0.35", 0.125: "0.12", 0.999: "1.0", 0.104: "0.1"}
+    matrix = spark.createDataFrame([("A", f"B{i}", r) for i, r in enumerate(values)], "ticker_a string, ticker_b string, corr double")
+    got = mk.correlation_edges(matrix).orderBy("ticker_b").collect()
+    assert [r["label"] for r in got] == list(values.values())
+
+
+def test_written_network_covers_the_range_of_the_query(spark, tmp_path):
+    days = pd.bdate_range("2013-01-01", "2016-12-31")
+    random = np.random.default_rng(4)
+    rows = [(t, d.date(), float(v)) for t in ("AAAA", "BBBB", "CCCC") for d, v in zip(days, 10 + random.random(len(days)))]
+    spark.createDataFrame(rows, "ticker string, ts date, close double").write.parquet(f"{tmp_path}/price_panel.parquet")
+    members = [("Technology", t) for t in ("AAAA", "BBBB", "CCCC")]
+    spark.createDataFrame(members, "sector string, ticker string").write.parquet(f"{tmp_path}/sector_members.parquet")
+    mk.write_network(spark, str(tmp_path), f"{tmp_path}/out")
+    written = spark.read.option("header", True).csv(f"{tmp_path}/out/edges").select("ticker_a", "ticker_b", "label").collect()
+    asked = mk.monthly_return_network(spark, str(tmp_path)).select("ticker_a", "ticker_b", "label").collect()
+    assert sorted(written) == sorted(asked) and len(asked) == 3
+    months = spark.read.option("header", True).csv(f"{tmp_path}/out/matrix").select("n_months").distinct().collect()
+    assert [r["n_months"] for r in months] == ["23"]
+
+
+def test_backbone_holds_the_network_together(spark):
+    edges = [tuple(r) for r in mk.monthly_return_network(spark, data_dir("sf0.1"), start="2000-01-01").collect()]
+    part, expected = {t: t for e in edges for t in e[:2]}, set()
+    for a, b, weight, color, _ in sorted(edges, key=lambda e: (-round(e[2], 9), e[0], e[1])):
+        if part[a] != part[b]:
+            expected.add((a, b, color))
+            part = {t: part[a] if p == part[b] else p for t, p in part.items()}
+    got = mk.return_network_backbone(spark, data_dir("sf0.1")).collect()
+    assert {(r["ticker_a"], r["ticker_b"], r["color"]) for r in got} == expected and expected

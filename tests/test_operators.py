@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from table_checks import data_dir
 from quarry.operators import tables
-from quarry.operators.ranking import global_rank, rank_within_groups, top_k_per_group
+from quarry.operators.ranking import global_rank, rank_within_groups, running_total, top_k_per_group
 
 
 def test_csv_scan_drops_bom_and_reads_empty_as_null(spark):
@@ -113,3 +113,14 @@ def test_stacked_tables_keep_repeats_and_fill_missing_columns(spark):
     b = spark.createDataFrame([("y", 2.5)], "name string, score double")
     got = sorted(map(tuple, union_all(a, b).collect()), key=str)
     assert got == [(1, "x", None), (1, "x", None), (None, "y", 2.5)]
+
+
+def test_running_total_spans_partitions(spark):
+    amounts = [None if i % 9 == 0 else i % 7 for i in range(500)]
+    df = spark.createDataFrame([(i, a) for i, a in enumerate(amounts)], "i int, amount long").repartition(7)
+    rows = running_total(df, [F.col("i").desc()], "amount").orderBy("rank").collect()
+    total = 0
+    for place, row in enumerate(rows, 1):
+        total += row["amount"] or 0
+        assert (row["i"], row["rank"], row["running_total"]) == (500 - place, place, total)
+    assert running_total(df.limit(0), [F.col("i")], "amount").count() == 0

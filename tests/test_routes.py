@@ -17,6 +17,7 @@ from quarry.plans import routes
     (routes.route_reachability, routes.ROUTE_REACHABILITY_SQL),
     (routes.route_neighbourhood, routes.ROUTE_NEIGHBOURHOOD_SQL),
     (routes.routes_by_kind, routes.ROUTES_BY_KIND_SQL),
+    (routes.route_components, routes.ROUTE_COMPONENTS_SQL),
 ])
 def test_matches_sql(spark, scale, job, sql):
     assert_matches_sql(job(spark, data_dir(scale)), sql, scale)

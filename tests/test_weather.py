@@ -22,6 +22,8 @@ from quarry.plans import weather as wx
     (wx.longest_equal_tmax_run, wx.LONGEST_EQUAL_RUN_SQL),
     (wx.station_tmax_area, wx.STATION_TMAX_AREA_SQL),
     (wx.station_heat_index, wx.STATION_HEAT_INDEX_SQL),
+    (wx.station_monthly_normals, wx.STATION_MONTHLY_NORMALS_SQL),
+    (wx.station_monthly_anomalies, wx.STATION_MONTHLY_ANOMALIES_SQL),
 ])
 def test_matches_sql(spark, scale, job, sql):
     assert_matches_sql(job(spark, data_dir(scale)), sql, scale)
