@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.money import MONEY
 from quarry.operators.ranking import global_rank
+from quarry.sources.versions import read_current, replace_table
 
 
 def basket_values(lines: DataFrame, prices: DataFrame) -> DataFrame:
@@ -52,6 +53,16 @@ def apply_updates(base: DataFrame, updates: DataFrame, key: str, name: str, pric
         F.when(in_base & in_upd, "updated").when(in_upd, "inserted").otherwise("unchanged").alias("status"))
 
 
+def update_in_place(spark: SparkSession, path: str, updates: DataFrame, batch: str, key: str, name: str, price: str) -> DataFrame:
+    """Merge a batch of updates into the table at ``path`` and return what it holds now.
+
+    ``status`` tells what the last batch did to each row.  A batch that was
+    merged before changes nothing.
+    """
+    replace_table(spark, path, batch, lambda table: apply_updates(table, updates, key, name, price))
+    return read_current(spark, path)
+
+
 def first_positions(values: DataFrame, probes: DataFrame) -> DataFrame:
     """For each probe row, the smallest position holding an equal value, or -1.
 
