@@ -26,9 +26,10 @@ def _versions(spark: SparkSession, path: str) -> list[re.Match]:
     return sorted((n for n in named if n), key=lambda n: n[0])
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The table as its last complete version has it."""
-    return spark.read.parquet(f"{path}/{_versions(spark, path)[-1][0]}")
+def read_current(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table as its last complete version has it, or None if there is none."""
+    done = _versions(spark, path)
+    return spark.read.parquet(f"{path}/{done[-1][0]}") if done else None
 
 
 def replace_table(spark: SparkSession, path: str, batch: str, change: Callable[[DataFrame | None], DataFrame]) -> bool:
@@ -45,5 +46,5 @@ def replace_table(spark: SparkSession, path: str, batch: str, change: Callable[[
         raise ValueError(f"not a batch name: {batch!r}")
     if any(version[2] == batch for version in done):
         return False
-    change(read_current(spark, path) if done else None).write.parquet(f"{path}/{name}")
+    change(read_current(spark, path)).write.parquet(f"{path}/{name}")
     return True

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from quarry.functions.tags import tag_codes
 from quarry.functions.text import CLASSIC_SEPARATORS, tokens
 from quarry.session import checkpoint_dir
+from quarry.sources.versions import read_current, replace_table
 
 CORPUS_SCHEMA = "file_name string, line_no long, value string"
 INCIDENT_SCHEMA = ("incident_id long, title string, incident_date timestamp_ntz, received_at timestamp_ntz, "
@@ -40,10 +42,29 @@ def table_glob(root: str, name: str) -> str:
 
 
 def _job_folder(spark: SparkSession, name: str, source: str) -> str:
+    """Where a job keeps its counts and progress; a new place once a file that it knows has changed.
+
+    A stream knows files by their path alone and would keep the counts of a file
+    that was replaced.  So the time and size of every file are noted before it is read.
+    """
     digest = hashlib.sha1(source.encode()).hexdigest()[:12]
     # Spark makes a new checkpoint folder for every application; progress must outlive them.
     shared = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
-    return os.path.join(shared, "streams", f"{name}-{digest}")
+    folder = os.path.join(shared, "streams", f"{name}-{digest}")
+    files = spark.read.format("binaryFile").load(source).select("path", F.struct("modificationTime", "length").alias("state"))
+    noted = read_current(spark, f"{folder}/files")
+    run, new = 0, files
+    if noted is not None:
+        run = noted.agg(F.max("run")).first()[0]
+        known = noted.where(F.col("run") == run).select("path", F.col("state").alias("before"))
+        if files.join(known, "path").where("state <> before").isEmpty():
+            new = files.join(known, "path", "left_anti")
+        else:
+            run += 1
+    if not new.isEmpty():
+        new = new.withColumn("run", F.lit(run))
+        replace_table(spark, f"{folder}/files", uuid.uuid4().hex, lambda table: new if table is None else table.unionByName(new))
+    return os.path.join(folder, f"run-{run}")
 
 
 def _files(spark: SparkSession, schema: str, max_files_per_batch: int | None):

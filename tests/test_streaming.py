@@ -51,3 +51,18 @@ def test_stream_jobs_read_table_folders(spark):
     got = as_set(counts.word_count_stream(spark, data_dir("sf0.001")), ["word", "count"])
     want = as_set(corpus.word_count_files(spark, data_dir("sf0.001")), ["word", "count"])
     assert got == want
+
+
+def test_a_replaced_file_is_counted_anew(spark, tmp_path):
+    def write(name: str, words: str) -> None:
+        table = spark.createDataFrame([("f", 1, words)], counts.CORPUS_SCHEMA).toPandas()
+        table.to_parquet(tmp_path / "corpus_lines.parquet" / name)
+
+    def counted() -> dict:
+        return {r["word"]: r["count"] for r in counts.word_count_stream(spark, str(tmp_path)).collect()}
+
+    (tmp_path / "corpus_lines.parquet").mkdir()
+    write("a.parquet", "one two two")
+    assert counted() == counted() == {"one": 1, "two": 2}
+    write("a.parquet", "three and some more words")
+    assert counted() == {w: 1 for w in ("three", "and", "some", "more", "words")}
