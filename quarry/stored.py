@@ -48,3 +48,12 @@ def discard(*tables: DataFrame) -> None:
         path = _FOLDERS.pop(table, None)
         if path:
             _remove(table.sparkSession, path)
+
+
+def drop_shuffles(spark: SparkSession) -> None:
+    """Let Spark remove the shuffle files of finished queries now.
+
+    It does so once the JVM has collected their plans, which can take until long
+    after a large job has filled the disks.
+    """
+    spark.sparkContext._jvm.System.gc()
