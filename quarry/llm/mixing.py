@@ -39,7 +39,7 @@ def _shares(cells: DataFrame, column: str, target: Target) -> DataFrame:
         wanted = F.pow("present", F.lit(float(target)))
     sums = sums.select(F.col(column).alias("value"), wanted.alias("wanted"))
     return sums.crossJoin(F.broadcast(sums.agg(F.sum("wanted").alias("all")))).select(
-        "value", (F.col("wanted") / F.col("all")).alias("share"))
+        "value", F.coalesce(F.try_divide("wanted", "all"), F.lit(0.0)).alias("share"))
 
 
 def rake(cells: DataFrame, targets: Mapping[str, Target], tolerance: float = 1e-3, rounds: int = 50) -> DataFrame:
@@ -48,7 +48,8 @@ def rake(cells: DataFrame, targets: Mapping[str, Target], tolerance: float = 1e-
     A target maps values to shares (values it leaves out divide the rest as they
     do now) or is an exponent: present shares are raised to it, so that 1 keeps
     them and smaller numbers level them.  Stops once no marginal is off by more
-    than ``tolerance`` of itself, or after ``rounds`` if targets contradict.
+    than ``tolerance`` of itself, or after ``rounds`` if targets contradict.  A
+    value whose cells all have a target of 0 elsewhere stays at 0.
     """
     total = cells.agg(F.sum("tokens")).first()[0] or 0
     shares = {c: stored(_shares(cells, c, t)) for c, t in targets.items()}
@@ -58,7 +59,7 @@ def rake(cells: DataFrame, targets: Mapping[str, Target], tolerance: float = 1e-
         for column, share in shares.items():
             sums = cells.groupBy(F.col(column).alias("value")).agg(F.sum("raked").alias("now"))
             factor = sums.join(share, sums["value"].eqNullSafe(share["value"])).select(
-                sums["value"], (F.col("share") * F.lit(float(total)) / F.col("now")).alias("factor"))
+                sums["value"], F.coalesce(F.try_divide(F.col("share") * F.lit(float(total)), F.col("now")), F.lit(1.0)).alias("factor"))
             cells = cells.join(factor, cells[column].eqNullSafe(factor["value"])).drop("value").withColumn(
                 "raked", F.col("raked") * F.col("factor"))
             off = F.greatest(off, F.abs(F.col("factor") - 1))

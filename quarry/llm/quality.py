@@ -78,8 +78,10 @@ class NearestVote:
         self.vectors = self._vectors(scaled)
 
     def _scaled(self, counts: np.ndarray) -> np.ndarray:
-        scaled = np.sqrt(counts.astype(np.float32)) * self.weight
-        return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+        scaled = np.sqrt(counts, dtype=np.float32)
+        scaled *= self.weight
+        scaled /= np.sqrt(np.einsum("ij,ij->i", scaled, scaled))[:, None]
+        return scaled
 
     def _vectors(self, scaled: np.ndarray) -> np.ndarray:
         vectors = scaled @ self.terms
@@ -119,8 +121,11 @@ def fit_votes(docs: DataFrame, labels: DataFrame, text: str = "text", doc_id: st
     if not rows:
         return None
     rows.sort(key=lambda r: (r["label"], r["counts"]))
-    return NearestVote(np.stack([np.frombuffer(r["counts"], np.float32) for r in rows]),
-                       np.array([r["label"] for r in rows]))
+    chosen_labels = np.array([r["label"] for r in rows])
+    counts = np.empty((len(rows), PAIRS + 2), np.float32)
+    for i in reversed(range(len(rows))):
+        counts[i] = np.frombuffer(rows.pop()["counts"], np.float32)
+    return NearestVote(counts, chosen_labels)
 
 
 def score_quality(docs: DataFrame, votes: NearestVote | None, text: str = "text") -> DataFrame:

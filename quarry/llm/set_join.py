@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from quarry.llm import repeats
-from quarry.stored import stored
+from quarry.stored import discard, drop_shuffles, stored
 from quarry.llm.textarrays import WHITE_SPACE, Words, mix, pieces, slices, whole_in_row, window_names
 from quarry.operators.graph import connected_components
 
@@ -248,7 +248,7 @@ def _blocks(sets: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _components(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
-    """``(node, component)`` for every set that is linked with another one.
+    """``(node, component)`` for every set that is linked with another one; ``sets`` and ``postings`` are used up.
 
     First every block is compared with itself and with the first block of its
     home, which connects most copies at a cost that grows with their number.
@@ -270,13 +270,18 @@ def _components(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame
     loose = open_.groupBy("set").agg(F.max("loose").alias("loose"))
     key = F.struct("home", "no", "loose").alias("block")
     members = stored(members.join(loose, "set").select("set", "tokens", key))
-    held = stored(open_.select("entry", "set").join(members.select("set", "block"), "set").select("entry", "block").distinct())
-    held = _distinct_lists(held, "block").select("entry", F.col("block").alias("a"))
+    discard(sets, postings, blocks, placed)
+    drop_shuffles(sets.sparkSession)
+    shared = stored(open_.select("entry", "set").join(members.select("set", "block"), "set").select("entry", "block").distinct())
+    held = _distinct_lists(shared, "block").select("entry", F.col("block").alias("a"))
     pairs = held.join(held.withColumnRenamed("a", "b"), "entry").where(
         "a < b AND (a.loose OR b.loose) AND NOT (a.home = b.home AND (a.no = b.no OR a.no = 0 OR b.no = 0))")
     jobs = pairs.select("a", "b").distinct().select(F.xxhash64("a", "b").alias("job"), F.explode(F.array("a", "b")).alias("block"))
     far = stored(_compared(jobs, members, ["block"], percent))
-    return stored(connected_components(near.unionByName(far), "a", "b"))
+    discard(members, open_, shared)
+    parts = stored(connected_components(near.unionByName(far), "a", "b"))
+    discard(near, far)
+    return parts
 
 
 def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 5, percent: int = 80,
@@ -332,16 +337,25 @@ def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", sh
     schema = f"row {kind}, doc bigint, set bigint, size bigint, tokens binary, entries array<bigint>"
     asked = repeats.shared_anchors(dealt, anchors, buckets)
     rows = stored(dealt.groupBy("batch").cogroup(asked.groupBy("batch")).applyInArrow(index, schema))
+    levels.destroy()
+    drop_shuffles(docs.sparkSession)
     indexed = rows.where("tokens IS NOT NULL")
     sets = stored(indexed.select("set", "size", "tokens").dropDuplicates(["set"]))
-    postings = stored(_distinct_lists(stored(indexed.select("set", F.explode("entries").alias("entry")).distinct()), "set"))
+    listed = stored(indexed.select("set", F.explode("entries").alias("entry")).distinct())
+    large, rows = rows, stored(rows.select("row", "doc", "set", "size"))
+    discard(large)
+    postings = stored(_distinct_lists(listed, "set"))
+    discard(listed)
+    drop_shuffles(docs.sparkSession)
     parts = _components(sets, postings, percent)
 
     same = rows.where("size > 0").groupBy("set").agg(F.min("doc").alias("first"))
     group = same.join(parts.withColumnRenamed("node", "set"), "set", "left").select(
         "set", "first", F.coalesce("component", "set").alias("part"))
     lowest = group.groupBy("part").agg(F.min("first").alias("lowest"))
-    lowest = group.join(lowest, "part").select("set", "lowest")
+    lowest = stored(group.join(lowest, "part").select("set", "lowest"))
+    discard(parts)
+    drop_shuffles(docs.sparkSession)
     own = F.when(F.col("size") > 0, F.col("lowest")).otherwise(F.col("doc"))
     return rows.join(lowest, "set", "left").select(
         "row", F.col("size").alias("n_shingles"),
