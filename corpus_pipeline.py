@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quarry.llm import decontaminate, mixing, quality, set_join, suffix_sort
-from quarry.stored import stored
+from quarry.stored import discard, stored
 
 
 def _with_text(result: DataFrame, columns: list[str], text: Column) -> DataFrame:
@@ -33,8 +33,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     Rows that share an id stay or go together; a row without an id goes if a near copy has one.
     """
     linked = set_join.link_similar(docs.select("doc_id", "text"))
-    copies = linked.where("NOT row.doc_id <=> component_id").select(F.struct("row.doc_id").alias("copy")).distinct()
-    return docs.join(copies, F.struct("doc_id") == F.col("copy"), "left_anti")
+    copies = linked.where("NOT row.doc_id <=> component_id").select("row.doc_id").distinct()
+    return docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"]), "left_anti")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,9 +50,12 @@ def cut_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample documents towards levelled sources, languages and layouts; ``copies`` says how often to use each."""
+    """Sample documents towards levelled sources, languages and layouts.
+
+    ``copies`` says how often to use each; it takes the place of a column of that name.
+    """
     result = mixing.sample_to_targets(docs, mixing.LEVELLED)
-    return result.select(*[F.col(f"row.`{c}`") for c in docs.columns], "copies")
+    return result.select(*[F.col(f"row.`{c}`") for c in docs.columns if c != "copies"], "copies")
 
 
 STAGES = [
@@ -68,5 +71,6 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the stored documents."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, folder))
+        last, docs = docs, stored(stage(spark, docs, folder))
+        discard(last)
     return docs
