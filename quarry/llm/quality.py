@@ -63,6 +63,19 @@ def term_counts(column: pa.Array) -> np.ndarray:
     return np.column_stack([pairs, WORD_WEIGHT * repeated, WORD_WEIGHT * other])
 
 
+def leading_vectors(matrix: np.ndarray, many: int, rounds: int = 12) -> tuple[np.ndarray, np.ndarray]:
+    """The largest eigenvalues of a symmetric matrix and their vectors, by subspace iteration.
+
+    Needs room for a few more than ``many`` vectors where a full decomposition takes several such matrices.
+    """
+    start = np.random.default_rng(0).standard_normal((len(matrix), min(len(matrix), many + 16))).astype(matrix.dtype)
+    basis = np.linalg.qr(start)[0]
+    for _ in range(rounds):
+        basis = np.linalg.qr(matrix @ basis)[0]
+    values, vectors = np.linalg.eigh(basis.T @ matrix @ basis)
+    return values, basis @ vectors
+
+
 class NearestVote:
     """Labelled vectors and the projection that made them."""
 
@@ -71,7 +84,7 @@ class NearestVote:
         held = (counts > 0).sum(axis=0)
         self.weight = np.log((1 + len(counts)) / (1 + held)).astype(np.float32) + 1
         scaled = self._scaled(counts)
-        values, vectors = np.linalg.eigh(scaled @ scaled.T)
+        values, vectors = leading_vectors(scaled @ scaled.T, dimensions)
         top = np.argsort(values)[::-1][:dimensions]
         top = top[values[top] > 1e-6 * values.max()]
         self.terms = (scaled.T @ vectors[:, top]) / np.sqrt(values[top]).astype(np.float32)

@@ -216,15 +216,14 @@ def connections(names: np.ndarray, sets: list[np.ndarray], percent: int) -> tupl
     return names[moved], names[label[moved]]
 
 
-def _compared(jobs: DataFrame, members: DataFrame, block: list[str], percent: int) -> DataFrame:
-    """Compare the sets of all blocks of a ``job`` with each other; returns connecting pairs ``(a, b)``."""
+def _compared(jobs: DataFrame, percent: int) -> DataFrame:
+    """Compare the sets of each ``job`` (``set`` and ``tokens``) with each other; returns connecting pairs ``(a, b)``."""
     def compare(table: pa.Table) -> pa.Table:
         tokens = [np.frombuffer(t, np.uint64) for t in table.column("tokens").to_pylist()]
         a, b = connections(table.column("set").to_numpy(), tokens, percent)
         return pa.table({"a": a, "b": b})
 
-    return (jobs.join(members, block).select("job", "set", "tokens")
-            .groupBy("job").applyInArrow(compare, "a bigint, b bigint"))
+    return jobs.select("job", "set", "tokens").groupBy("job").applyInArrow(compare, "a bigint, b bigint")
 
 
 def _distinct_lists(postings: DataFrame, member: str) -> DataFrame:
@@ -244,7 +243,7 @@ def _blocks(sets: DataFrame, postings: DataFrame) -> DataFrame:
             .select("set", F.col("top.entry").alias("home")).join(sets.select("set", "size"), "set"))
     held = home.groupBy("home").agg(F.count("*").alias("held"), F.sum("size").alias("tokens")).select(
         "home", "held", F.ceil(F.greatest(F.col("held") / BLOCK_SETS, F.col("tokens") / BLOCK_TOKENS)).alias("blocks"))
-    return home.join(held, "home").select("set", "home", "held", F.expr("pmod(xxhash64(set), blocks)").alias("no"))
+    return home.join(held, "home").select("set", "home", "held", "blocks", F.expr("pmod(xxhash64(set), blocks)").alias("no"))
 
 
 def _components(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
@@ -256,11 +255,13 @@ def _components(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame
     sets outside the largest part are loose; their blocks are compared with all
     blocks that share such an entry.
     """
-    blocks = stored(_blocks(sets, postings))
-    members = blocks.join(sets.select("set", "tokens"), "set")
-    jobs = blocks.where("held > 1").select("home", "no").distinct().select(
-        F.xxhash64("home", "no").alias("job"), "home", F.explode(F.array_distinct(F.array("no", F.lit(0)))).alias("no"))
-    near = stored(_compared(jobs, members, ["home", "no"], percent))
+    members = stored(_blocks(sets, postings).join(sets.select("set", "tokens"), "set"))
+    discard(sets)
+    drop_shuffles(sets.sparkSession)
+    with_ = F.expr("if(no = 0, sequence(0L, blocks - 1), array(no))")  # the first block goes to all others of its home
+    near = stored(_compared(members.where("held > 1").withColumn("with", F.explode(with_)).withColumn(
+        "job", F.xxhash64("home", "with")), percent))
+    drop_shuffles(sets.sparkSession)
 
     parts = connected_components(near, "a", "b").withColumnRenamed("node", "set")
     placed = stored(postings.join(parts, "set", "left").select("entry", "set", F.coalesce("component", "set").alias("part")))
@@ -269,15 +270,15 @@ def _components(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame
     open_ = stored(placed.join(main.where("parts > 1"), "entry").select("entry", "set", (F.col("part") != F.col("top.part")).alias("loose")))
     loose = open_.groupBy("set").agg(F.max("loose").alias("loose"))
     key = F.struct("home", "no", "loose").alias("block")
-    members = stored(members.join(loose, "set").select("set", "tokens", key))
-    discard(sets, postings, blocks, placed)
+    every, members = members, stored(members.join(loose, "set").select("set", "tokens", key))
+    discard(every, postings, placed)
     drop_shuffles(sets.sparkSession)
     shared = stored(open_.select("entry", "set").join(members.select("set", "block"), "set").select("entry", "block").distinct())
     held = _distinct_lists(shared, "block").select("entry", F.col("block").alias("a"))
     pairs = held.join(held.withColumnRenamed("a", "b"), "entry").where(
         "a < b AND (a.loose OR b.loose) AND NOT (a.home = b.home AND (a.no = b.no OR a.no = 0 OR b.no = 0))")
     jobs = pairs.select("a", "b").distinct().select(F.xxhash64("a", "b").alias("job"), F.explode(F.array("a", "b")).alias("block"))
-    far = stored(_compared(jobs, members, ["block"], percent))
+    far = stored(_compared(jobs.join(members, "block"), percent))
     discard(members, open_, shared)
     parts = stored(connected_components(near.unionByName(far), "a", "b"))
     discard(near, far)
