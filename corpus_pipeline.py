@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quarry.llm import decontaminate, mixing, quality, set_join, suffix_sort
-from quarry.stored import discard, stored
+from quarry.stored import discard, drop_shuffles, stored
 
 
 def _with_text(result: DataFrame, columns: list[str], text: Column) -> DataFrame:
@@ -22,6 +22,7 @@ def _with_text(result: DataFrame, columns: list[str], text: Column) -> DataFrame
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that their nearest labelled neighbours vote down."""
+    drop_shuffles(spark)  # earlier jobs' plans would fill the driver beside the classifier
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     texts = spark.read.parquet(f"{folder}/documents.parquet")
     return quality.drop_low_quality(docs, quality.fit_votes(texts, labels))
@@ -54,6 +55,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     ``copies`` says how often to use each; it takes the place of a column of that name.
     """
+    drop_shuffles(spark)
     result = mixing.sample_to_targets(docs, mixing.LEVELLED)
     return result.select(*[F.col(f"row.`{c}`") for c in docs.columns if c != "copies"], "copies")
 
