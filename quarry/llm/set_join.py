@@ -243,7 +243,7 @@ def _blocks(sets: DataFrame, postings: DataFrame) -> DataFrame:
             .select("set", F.col("top.entry").alias("home")).join(sets.select("set", "size"), "set"))
     held = home.groupBy("home").agg(F.count("*").alias("held"), F.sum("size").alias("tokens")).select(
         "home", "held", F.ceil(F.greatest(F.col("held") / BLOCK_SETS, F.col("tokens") / BLOCK_TOKENS)).alias("blocks"))
-    return home.join(held, "home").select("set", "home", "held", "blocks", F.expr("pmod(xxhash64(set), blocks)").alias("no"))
+    return home.join(held, "home").select("set", "size", "home", "held", "blocks", F.expr("pmod(xxhash64(set), blocks)").alias("no"))
 
 
 def _components(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame:
@@ -252,8 +252,8 @@ def _components(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame
     First every block is compared with itself and with the first block of its
     home, which connects most copies at a cost that grows with their number.
     An entry whose sets are connected by then is settled.  In the others, the
-    sets outside the largest part are loose; their blocks are compared with all
-    blocks that share such an entry.
+    sets outside the largest part are loose, and each is compared with all sets
+    of the entry that have a fitting size, again block by block.
     """
     members = stored(_blocks(sets, postings).join(sets.select("set", "tokens"), "set"))
     discard(sets)
@@ -264,27 +264,43 @@ def _components(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame
     drop_shuffles(sets.sparkSession)
 
     parts = connected_components(near, "a", "b").withColumnRenamed("node", "set")
-    placed = stored(postings.join(parts, "set", "left").select("entry", "set", F.coalesce("component", "set").alias("part")))
-    sizes = placed.groupBy("entry", "part").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("entry").agg(F.max(F.struct("size", "part")).alias("top"), F.count("*").alias("parts"))
-    open_ = stored(placed.join(main.where("parts > 1"), "entry").select("entry", "set", (F.col("part") != F.col("top.part")).alias("loose")))
-    loose = open_.groupBy("set").agg(F.max("loose").alias("loose"))
-    key = F.struct("home", "no", "loose").alias("block")
-    every, members = members, stored(members.join(loose, "set").select("set", "tokens", key))
-    discard(every, postings, placed)
+    asked = _open_comparisons(members.drop("tokens"), postings, parts, percent)
+    discard(postings)
     drop_shuffles(sets.sparkSession)
-    shared = stored(open_.select("entry", "set").join(members.select("set", "block"), "set").select("entry", "block").distinct())
-    held = _distinct_lists(shared, "block").select("entry", F.col("block").alias("a"))
-    pairs = held.join(held.withColumnRenamed("a", "b"), "entry").where(
-        "a < b AND (a.loose OR b.loose) AND NOT (a.home = b.home AND (a.no = b.no OR a.no = 0 OR b.no = 0))")
-    jobs = pairs.select("a", "b").distinct().select(F.xxhash64("a", "b").alias("job"), F.explode(F.array("a", "b")).alias("block"))
-    far = stored(_compared(jobs.join(members, "block"), percent))
-    discard(members, open_, shared)
+    far = stored(_compared(asked.join(members.select("set", "tokens"), "set"), percent))
+    discard(members, asked)
     parts = stored(connected_components(near.unionByName(far), "a", "b"))
     discard(near, far)
     return parts
 
 
+def _open_comparisons(members: DataFrame, postings: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
+    """Which sets to compare in which ``job``, so that every entry's loose sets meet all others that may be linked.
+
+    A job stands for two blocks, but takes from them only the sets that share an
+    entry and whose size lies near enough to sizes on the other side.
+    """
+    placed = postings.join(parts, "set", "left").select("entry", "set", F.coalesce("component", "set").alias("part"))
+    main = (placed.groupBy("entry", "part").agg(F.count("*").alias("held"))
+            .groupBy("entry").agg(F.max(F.struct("held", "part")).alias("top"), F.count("*").alias("parts")).where("parts > 1"))
+    open_ = stored(placed.join(main, "entry").join(members, "set").select(
+        "entry", "set", "size", F.struct("home", "no").alias("block"), (F.col("part") != F.col("top.part")).alias("loose")))
+    side = F.struct("block", "loose", "least", "most")
+    held = (open_.groupBy("entry", "block", "loose").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+            .select("entry", side.alias("a")))
+    pairs = held.join(held.withColumnRenamed("a", "b"), "entry").where(
+        f"""a.block < b.block AND (a.loose OR b.loose)
+            AND NOT (a.block.home = b.block.home AND (a.block.no = 0 OR b.block.no = 0))
+            AND 100 * a.most >= {percent} * b.least AND 100 * b.most >= {percent} * a.least""")
+    sides = pairs.select("entry", F.xxhash64("a.block", "b.block").alias("job"), F.inline(F.array(
+        F.struct(F.col("a").alias("own"), F.col("b").alias("other")), F.struct(F.col("b").alias("own"), F.col("a").alias("other")))))
+    asked = stored(sides.select("entry", "job", "own.block", "own.loose", "other.least", "other.most")
+                   .join(open_, ["entry", "block", "loose"])
+                   .where(f"100 * size >= {percent} * least AND 100 * most >= {percent} * size").select("job", "set").distinct())
+    discard(open_)
+    return asked
+
+
 def link_similar(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = 5, percent: int = 80,
                  batches: int | None = None) -> DataFrame:
     """Group documents that are connected by links of Jaccard similarity ``percent`` / 100 or more.
