@@ -16,6 +16,7 @@ Sets that share an index entry are then compared as a whole, block by block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -252,8 +253,8 @@ def _components(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame
     First every block is compared with itself and with the first block of its
     home, which connects most copies at a cost that grows with their number.
     An entry whose sets are connected by then is settled.  In the others, the
-    sets outside the largest part are loose, and each is compared with all sets
-    of the entry that have a fitting size, again block by block.
+    sets outside the largest part are loose; their blocks are compared with all
+    blocks that share such an entry, as far as sizes fit.
     """
     members = stored(_blocks(sets, postings).join(sets.select("set", "tokens"), "set"))
     discard(sets)
@@ -277,27 +278,25 @@ def _components(sets: DataFrame, postings: DataFrame, percent: int) -> DataFrame
 def _open_comparisons(members: DataFrame, postings: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """Which sets to compare in which ``job``, so that every entry's loose sets meet all others that may be linked.
 
-    A job stands for two blocks, but takes from them only the sets that share an
-    entry and whose size lies near enough to sizes on the other side.
+    A job stands for two blocks.  Blocks are cut into units by size, each so
+    wide that linked sets lie in the same unit or in neighbours; a job takes
+    from its blocks only the units that have such a partner on the other side.
     """
-    placed = postings.join(parts, "set", "left").select("entry", "set", F.coalesce("component", "set").alias("part"))
+    placed = stored(postings.join(parts, "set", "left").select("entry", "set", F.coalesce("component", "set").alias("part")))
     main = (placed.groupBy("entry", "part").agg(F.count("*").alias("held"))
             .groupBy("entry").agg(F.max(F.struct("held", "part")).alias("top"), F.count("*").alias("parts")).where("parts > 1"))
-    open_ = stored(placed.join(main, "entry").join(members, "set").select(
-        "entry", "set", "size", F.struct("home", "no").alias("block"), (F.col("part") != F.col("top.part")).alias("loose")))
-    side = F.struct("block", "loose", "least", "most")
-    held = (open_.groupBy("entry", "block", "loose").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-            .select("entry", side.alias("a")))
+    open_ = stored(placed.join(main, "entry").select("entry", "set", (F.col("part") != F.col("top.part")).alias("loose")))
+    step = F.floor(F.log("size") / (math.log(100 / percent) + 0.001)).alias("step")
+    units = stored(open_.groupBy("set").agg(F.max("loose").alias("loose")).join(members, "set").select(
+        "set", F.struct(F.struct("home", "no").alias("block"), "loose", step).alias("unit")))
+    shared = stored(open_.join(units, "set").select("entry", "unit").distinct())
+    held = _distinct_lists(shared, "unit").select("entry", F.col("unit").alias("a"))
     pairs = held.join(held.withColumnRenamed("a", "b"), "entry").where(
-        f"""a.block < b.block AND (a.loose OR b.loose)
-            AND NOT (a.block.home = b.block.home AND (a.block.no = 0 OR b.block.no = 0))
-            AND 100 * a.most >= {percent} * b.least AND 100 * b.most >= {percent} * a.least""")
-    sides = pairs.select("entry", F.xxhash64("a.block", "b.block").alias("job"), F.inline(F.array(
-        F.struct(F.col("a").alias("own"), F.col("b").alias("other")), F.struct(F.col("b").alias("own"), F.col("a").alias("other")))))
-    asked = stored(sides.select("entry", "job", "own.block", "own.loose", "other.least", "other.most")
-                   .join(open_, ["entry", "block", "loose"])
-                   .where(f"100 * size >= {percent} * least AND 100 * most >= {percent} * size").select("job", "set").distinct())
-    discard(open_)
+        """a.block < b.block AND (a.loose OR b.loose) AND abs(a.step - b.step) <= 1
+           AND NOT (a.block.home = b.block.home AND (a.block.no = 0 OR b.block.no = 0))""")
+    sides = pairs.select(F.xxhash64("a.block", "b.block").alias("job"), F.explode(F.array("a", "b")).alias("unit")).distinct()
+    asked = stored(sides.join(units, "unit").select("job", "set"))
+    discard(placed, open_, units, shared)
     return asked
 
 
