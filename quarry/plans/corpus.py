top_words_per_file: keep neighbouring lines together when copies are removed

Symptom: counting the top words of 69 MB of stored lines shuffled 280 MB.
Evidence: removing copied lines scattered each file's lines over all tasks, so the next stage sent 7.3 million partial word counts (134 MB) after the 135 MB of text.
Fix: lines are now exchanged in blocks of 10,000 neighbours of a file, so a task adds up most of a file's words before it sends them; lines are also sorted once instead of twice.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 772 -> 669 s, shuffle 3.10 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 35 -> 38 s, peak JVM execution memory of a task 638 -> 772 MB; at 6 GB of input CPU 4202 -> 3390 s, shuffle 25.46 -> 16.08 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.22 GB, longest task 28 -> 28 s, peak JVM execution memory of a task 554 -> 604 MB; with hot keys, at 1 GB of input CPU 763 -> 669 s, shuffle 3.10 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 638 -> 772 MB.

@@ -30,15 +30,25 @@ from quarry.operators.ranking import rank_within_groups, top_k_per_group
 from quarry.sources.tables import read_table
 
 LETTERS = string.ascii_lowercase
+LINES_PER_BLOCK = 10_000  # about a megabyte of common text
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
+def distinct_lines(lines: DataFrame, by_block: bool = False) -> DataFrame:
     """One row per (file_name, line_no); later copies of a line are dropped.
 
     Keyed on the line's identity only: comparing the short key is cheaper than
     hashing whole lines, which can be tens of thousands of characters long.
+
+    ``by_block`` keeps neighbouring lines of a file in the same task, for jobs
+    that count words per file: a task then adds up most of a file's words
+    itself, and fewer counts are exchanged.  A long file has many blocks, which
+    are spread over the tasks.
     """
-    return lines.dropDuplicates(["file_name", "line_no"])
+    if not by_block:
+        return lines.dropDuplicates(["file_name", "line_no"])
+    block = F.floor(F.col("line_no") / LINES_PER_BLOCK)
+    return (lines.repartition("file_name", block).withColumn("_q_block", block)
+            .dropDuplicates(["file_name", "_q_block", "line_no"]).drop("_q_block"))
 
 
 def corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -100,7 +110,7 @@ def write_count_records(counts: DataFrame, key: str, path: str) -> None:
 
 def file_word_counts(lines: DataFrame) -> DataFrame:
     """Normalised word counts per file."""
-    words = distinct_lines(lines).select("file_name", F.explode(normalised_words(F.col("value"))).alias("word"))
+    words = distinct_lines(lines, by_block=True).select("file_name", F.explode(normalised_words(F.col("value"))).alias("word"))
     return words.groupBy("file_name", "word").agg(F.count(F.lit(1)).alias("count"))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,6 +93,38 @@ def test_word_slices_empty_line(spark):
     assert got[2]["every_other"] == ["a", "c"] and got[2]["reversed"] == ["c", "b", "a"]
 
 
+def exchange_keys(df) -> list[str]:
+    """What each exchange of the plan is keyed on."""
+    return re.findall(r"Exchange hashpartitioning\((.*), \d+\)", df._jdf.queryExecution().executedPlan().toString())
+
+
+def test_blocks_of_lines_stay_in_one_task(spark):
+    size = corpus.LINES_PER_BLOCK
+    long = spark.range(40 * size).select(F.lit("long").alias("file_name"), F.col("id").alias("line_no"), F.lit("x").alias("value"))
+    short = lines_df(spark, [(f"short {i}", n, "x") for i in range(50) for n in (1, 2, 2, 3)])
+    kept = corpus.distinct_lines(long.union(short), by_block=True)
+    assert kept.columns == ["file_name", "line_no", "value"] and kept.count() == 40 * size + 150
+    placed = kept.select("file_name", F.floor(F.col("line_no") / size).alias("block"), F.spark_partition_id().alias("task"))
+    blocks = placed.groupBy("file_name", "block").agg(F.count_distinct("task").alias("tasks"))
+    assert blocks.where("tasks > 1").count() == 0
+    assert placed.where("file_name = 'long'").select("task").distinct().count() > 1
+
+
+def test_top_words_keep_files_together(spark):
+    keys = exchange_keys(corpus.top_words(lines_df(spark, [("f", 1, "x")])))
+    assert len(keys) == 3 and not any("line_no#" in k and "FLOOR" not in k for k in keys)
+
+
+# Made-up rows: unnumbered, repeated, empty and missing lines, and lines on both sides of a block's end.
+ODD_LINES = [("f", None, "b a"), ("f", 1, "A, a!"), ("f", 1, "A, a!"), ("f", 9_999, "b"), ("f", 10_000, "b b"), ("f", -1, "c"),
+             ("f", 2, ""), ("f", 3, None), ("g", 1, None), ("h", 1, " ... "), (None, 1, "n"), (None, 1, "n"), (None, 2, "n")]
+
+
+def test_top_words_of_odd_lines(spark):
+    got = {(r["file_name"], r["word"], r["count"], r["rank"]) for r in corpus.top_words(lines_df(spark, ODD_LINES)).collect()}
+    assert got == {("f", "b", 4, 1), ("f", "a", 3, 2), ("f", "c", 1, 3), (None, "n", 2, 1)}
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     base = spark.read.parquet(data_dir("sf0.001") + "/corpus_lines.parquet")
     one = corpus.word_counts(base.coalesce(1))
