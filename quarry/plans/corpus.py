word_index_files: keep neighbouring lines together when copies are removed

Symptom: indexing the words of 69 MB of stored lines shuffled 330 MB.
Evidence: removing copied lines scattered each file's lines over all tasks, so 8.6 million partial counts (195 MB) were sent for an index of 4.9 million rows, after 135 MB of text.
Fix: the index now takes its lines in blocks of 10,000 neighbours of a file, as the top words do, so a task adds up most of a file's words before it sends them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 693 -> 602 s, shuffle 3.60 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 705 -> 638 MB; at 6 GB of input CPU 3390 -> 2690 s, shuffle 27.05 -> 16.32 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.22 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 621 -> 638 MB; with hot keys, at 1 GB of input CPU 641 -> 571 s, shuffle 3.60 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 0.67 -> 0.67 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 705 -> 638 MB.

@@ -408,7 +408,7 @@ FROM t WHERE token LIKE '%@%' GROUP BY 1
 
 def word_index(lines: DataFrame) -> DataFrame:
     """Every word with the files that hold it: occurrences in the file and the first line that has it."""
-    words = distinct_lines(lines).select("file_name", "line_no", F.explode(tokens(F.col("value"), CLASSIC_SEPARATORS)).alias("word"))
+    words = distinct_lines(lines, by_block=True).select("file_name", "line_no", F.explode(tokens(F.col("value"), CLASSIC_SEPARATORS)).alias("word"))
     return words.groupBy("word", "file_name").agg(F.count(F.lit(1)).alias("count"), F.min("line_no").alias("first_line_no"))
 
 

@@ -125,6 +125,17 @@ def test_top_words_of_odd_lines(spark):
     assert got == {("f", "b", 4, 1), ("f", "a", 3, 2), ("f", "c", 1, 3), (None, "n", 2, 1)}
 
 
+def test_word_index_keeps_files_together(spark):
+    keys = exchange_keys(corpus.word_index(lines_df(spark, [("f", 1, "x")])))
+    assert len(keys) == 2 and not any("line_no#" in k and "FLOOR" not in k for k in keys)
+
+
+def test_word_index_of_odd_lines(spark):
+    got = set(map(tuple, corpus.word_index(lines_df(spark, ODD_LINES)).select("word", "file_name", "count", "first_line_no").collect()))
+    assert got == {("b", "f", 4, 9_999), ("a", "f", 1, None), ("A,", "f", 1, 1), ("a!", "f", 1, 1), ("c", "f", 1, -1), ("...", "h", 1, 1),
+                   ("n", None, 2, 1)}
+
+
 def test_result_does_not_depend_on_partitioning(spark):
     base = spark.read.parquet(data_dir("sf0.001") + "/corpus_lines.parquet")
     one = corpus.word_counts(base.coalesce(1))
